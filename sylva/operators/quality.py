@@ -64,14 +64,18 @@ def missing_value_report(reviews: DataFrame, columns: Sequence[str] | None = Non
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: exact ``n_rows`` and a HyperLogLog++ estimate of distinct non-NULL values."""
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count(F.lit(1)).cast("bigint").alias(f"{c}__n_rows"),
-            F.approx_count_distinct(c, rsd).cast("bigint").alias(f"{c}__approx_distinct"),
-        ]
-    return _rows_per_column(df.agg(*aggs), columns, ["n_rows", "approx_distinct"])
+    """Per column: exact ``n_rows`` and a HyperLogLog++ estimate of distinct non-NULL values.
+
+    Rows are unpivoted to ``(column_name, value)`` and one sketch is kept per
+    column group: a small aggregation buffer that partial aggregation merges
+    per task, instead of one very wide buffer with a sketch per column.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns]
+    long = df.select(F.inline(F.array(*entries)))
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"),
+    )
 
 
 QUARTILES = [0.25, 0.5, 0.75]

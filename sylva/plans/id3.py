@@ -285,10 +285,13 @@ class Id3Trainer:
 
     # -- driver loop -------------------------------------------------------
     def run(self, data: DataFrame, max_levels: int | None = None) -> bool:
-        """Grow the trees; stop after ``max_levels`` new levels. True when finished."""
+        """Grow the trees; stop after ``max_levels`` new levels. True when finished.
+
+        Afterwards ``levels`` is the number of decided levels.
+        """
         level, finished = self.resume_point()
+        self.levels = level
         if finished:
-            self.levels = level
             return True
         if level == 0 and not self._has("nodes", 0):
             self._start(data)
@@ -297,8 +300,8 @@ class Id3Trainer:
             done = self._decide(level)
             level += 1
             grown += 1
+            self.levels = level
             if done:
-                self.levels = level
                 return True
         return False
 
@@ -337,6 +340,13 @@ def fit_id3(
     return spark.read.parquet(final)
 
 
+def grow_levels(data: DataFrame, spec: Id3Spec, progress_dir: str, levels: int) -> DataFrame:
+    """Decide the first ``levels`` levels and return those nodes, as in the full tree."""
+    trainer = Id3Trainer(data.sparkSession, spec, progress_dir)
+    trainer.run(data, max_levels=levels)
+    return trainer.node_table().where(F.col("depth") < levels)
+
+
 def load_tree(spark: SparkSession, output: str) -> DataFrame:
     """Reload a node table written by ``fit_id3``."""
     return spark.read.parquet(f"{output.rstrip('/')}/nodes")
