@@ -83,3 +83,24 @@ def score_weather_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFra
         return spark.createDataFrame([], "day_id bigint, model_id string, prediction string")
     scored = routed.select("day_id", "model_id", F.when(F.col("at_leaf"), F.col("label")).alias("prediction"))
     return _write_and_reload(scored, spark, "weather_predictions")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+TREE_SUMMARY_SQL = (
+    "SELECT model_id, count(*) AS n_nodes, count_if(split_attribute IS NULL) AS n_leaves, "
+    "count_if(split_attribute IS NULL AND n_rows = 0) AS n_empty_leaves, CAST(max(depth) AS INTEGER) AS max_depth, "
+    "max(CASE WHEN parent_id IS NULL THEN split_attribute END) AS root_attribute FROM tree_nodes GROUP BY model_id"
+)
+TREE_RULES_SQL = """
+WITH RECURSIVE walk(model_id, leaf_id, node_id, depth, term) AS (
+    SELECT model_id, node_id, node_id, depth, CAST(NULL AS VARCHAR) FROM tree_nodes WHERE split_attribute IS NULL
+    UNION ALL
+    SELECT w.model_id, w.leaf_id, p.node_id, p.depth, p.split_attribute || ' = ' || c.branch_value
+    FROM walk w JOIN tree_nodes c ON c.node_id = w.node_id AND c.model_id = w.model_id
+    JOIN tree_nodes p ON p.node_id = c.parent_id AND p.model_id = c.model_id
+)
+SELECT l.model_id, l.node_id, coalesce(string_agg(w.term, ' AND ' ORDER BY w.depth), '') AS rule, l.label, l.n_rows
+FROM tree_nodes l LEFT JOIN walk w ON w.leaf_id = l.node_id AND w.term IS NOT NULL
+WHERE l.split_attribute IS NULL GROUP BY l.model_id, l.node_id, l.label, l.n_rows
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions import sql_fragments as Q
 from sylva.functions import encoders as E
 from sylva.operators import current as C
 from sylva.operators import features as Fe
@@ -216,3 +217,132 @@ def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.dedupe_rows(read_reviews(spark, data_dir))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_KEY = "review_id, exported_at"
+
+
+def _encoded_sql(raw: str, out: str) -> str:
+    return f"SELECT {_KEY}, {raw}, {out} FROM product_reviews"
+
+
+FEATURIZE_REVIEWS_SQL = f"SELECT {Q.review_features()} FROM product_reviews"
+FEATURIZE_NO_RATING_SQL = (
+    f"SELECT {_KEY}, {Q.flag_helpful_votes()} AS helpful_votes, {Q.flag_yes('vine')} AS vine, "
+    f"{Q.flag_yes('verified_purchase')} AS verified_purchase, {Q.bucket_word_count()} AS review_body, "
+    f"{Q.label_helpful_ratio()} AS target FROM product_reviews"
+)
+EXTRACT_ATTRIBUTES_SQL = (
+    f"SELECT {_KEY}, {Q.strict_int('star_rating')} AS star_rating, {Q.encode_helpful()} AS helpful_votes, "
+    f"{Q.encode_yes_no('vine')} AS vine, {Q.encode_yes_no('verified_purchase')} AS verified_purchase, "
+    f"{Q.bucket_char_length()} AS review_body FROM product_reviews"
+)
+SELECT_COLUMNS_SQL = (
+    "SELECT review_id, star_rating, helpful_votes, total_votes, vine, verified_purchase, review_body FROM product_reviews"
+)
+FILTER_BRANCH_SQL = f"WITH {Q.features_cte()} SELECT * FROM feat WHERE review_body = 'Long'"
+PREVIEW_ROWS_SQL = f"SELECT * FROM ({EXTRACT_ATTRIBUTES_SQL}) ORDER BY review_id, exported_at LIMIT 1"
+LABEL_HELPFUL_RATIO_SQL = _encoded_sql("helpful_votes, total_votes", f"{Q.label_helpful_ratio()} AS target")
+CLEAN_STAR_RATING_SQL = _encoded_sql("star_rating", f"{Q.clean_star_rating()} AS star_rating_clean")
+FLAG_HELPFUL_VOTES_SQL = _encoded_sql("helpful_votes", f"{Q.flag_helpful_votes()} AS helpful_flag")
+FLAG_YES_SQL = _encoded_sql(
+    "vine, verified_purchase", f"{Q.flag_yes('vine')} AS vine_flag, {Q.flag_yes('verified_purchase')} AS verified_flag"
+)
+BUCKET_WORD_COUNT_SQL = _encoded_sql("review_body", f"{Q.bucket_word_count()} AS body_bucket")
+ENCODE_RATING_SQL = _encoded_sql("star_rating", f"{Q.strict_int('star_rating')} AS rating")
+ENCODE_HELPFUL_SQL = _encoded_sql("helpful_votes", f"{Q.encode_helpful()} AS helpful")
+ENCODE_YES_NO_SQL = _encoded_sql(
+    "vine, verified_purchase",
+    f"{Q.encode_yes_no('vine')} AS vine_yes_no, {Q.encode_yes_no('verified_purchase')} AS verified_yes_no",
+)
+BUCKET_CHAR_LENGTH_SQL = _encoded_sql("review_body", f"{Q.bucket_char_length()} AS body_bucket")
+
+ROW_COUNT_SQL = "SELECT count(*) AS n_rows, count(*) = 0 AS is_empty FROM product_reviews"
+VALUE_COUNTS_SQL = (
+    f"WITH {Q.features_cte('')}, {Q.long_cte([*Q.ATTRIBUTES, 'target'], extra='')} "
+    "SELECT attribute, value, count(*) AS n_rows FROM long GROUP BY attribute, value"
+)
+CONTINGENCY_COUNTS_SQL = (
+    f"WITH {Q.features_cte('')}, {Q.long_cte()} "
+    "SELECT attribute, value, target, count(*) AS n_rows FROM long GROUP BY attribute, value, target"
+)
+_CLASS_COUNTS = f"WITH {Q.features_cte('')}, c AS (SELECT target, count(*) AS n FROM feat GROUP BY target)"
+ENTROPY_SQL = (
+    f"{_CLASS_COUNTS} SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows, "
+    "coalesce(-sum((n / t) * log2(n / t)), 0.0) AS entropy FROM c, (SELECT sum(n) AS t FROM c)"
+)
+ENTROPY_TERMS_SQL = (
+    f"{_CLASS_COUNTS} SELECT target AS label, n AS n_rows, (n / t) * log2(n / t) AS term FROM c, (SELECT sum(n) AS t FROM c)"
+)
+_GAINS = f"WITH {Q.features_cte('')}, {Q.gains_sql()}"
+CONDITIONAL_ENTROPY_SQL = f"{_GAINS} SELECT attribute, position, conditional_entropy FROM gains"
+INFORMATION_GAIN_SQL = f"{_GAINS} SELECT attribute, position, gain FROM gains"
+BEST_ATTRIBUTE_SQL = f"{_GAINS} SELECT attribute, gain FROM gains ORDER BY round(gain, 9) DESC, position LIMIT 1"
+MAJORITY_LABEL_SQL = (
+    f"WITH {Q.features_cte('')}, c AS (SELECT review_body, target, count(*) AS n FROM feat GROUP BY ALL) "
+    "SELECT review_body, sum(n) AS n_rows, arg_min(target, (-n, target)) AS label FROM c GROUP BY review_body"
+)
+EXPAND_BRANCHES_SQL = (
+    f"WITH {Q.features_cte('')}, {Q.long_cte(extra='')}, c AS (SELECT attribute, value, count(*) AS n FROM long GROUP BY ALL) "
+    "SELECT d.attribute, d.position, d.value, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows "
+    "FROM feature_domains d LEFT JOIN c ON c.attribute = d.attribute AND c.value = d.value WHERE d.dataset = 'reviews'"
+)
+STOP_TEST_SQL = (
+    f"WITH {Q.features_cte('')} SELECT star_rating, vine, review_body, count(*) AS n_rows, "
+    "count(DISTINCT target) AS n_classes, count(*) < 2 OR count(DISTINCT target) = 1 AS is_leaf "
+    "FROM feat GROUP BY star_rating, vine, review_body"
+)
+ENTROPY_BY_CATEGORY_SQL = (
+    f"WITH {Q.features_cte('product_category')}, c AS (SELECT product_category, target, count(*) AS n FROM feat GROUP BY ALL), "
+    "t AS (SELECT product_category, sum(n) AS t FROM c GROUP BY ALL) "
+    "SELECT product_category, CAST(max(t) AS BIGINT) AS n_rows, -sum((n / t) * log2(n / t)) AS entropy "
+    "FROM c JOIN t USING (product_category) GROUP BY product_category"
+)
+INFORMATION_GAIN_BY_CATEGORY_SQL = (
+    f"WITH {Q.features_cte('product_category')}, {Q.gains_sql('product_category')} "
+    "SELECT product_category, attribute, n_rows, gain FROM gains"
+)
+CLASS_BALANCE_BY_CATEGORY_SQL = (
+    f"WITH {Q.current_features_cte('review_id, exported_at, product_category')} "
+    "SELECT product_category, count(*) AS n_rows, count_if(target) AS n_helpful, "
+    "count_if(target) / count(*) AS share_helpful FROM feat GROUP BY product_category"
+)
+MISSING_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count_if({c} IS NULL) AS n_null, count_if({c} = '') AS n_empty, "
+    f"count_if({c} IS NOT NULL AND {c} <> '' AND NOT ({ok})) AS n_malformed FROM product_reviews"
+    for c, ok in [
+        ("marketplace", "regexp_full_match(marketplace, '[A-Z]{2}')"),
+        ("star_rating", "star_rating IN ('1', '2', '3', '4', '5')"),
+        ("helpful_votes", "regexp_full_match(helpful_votes, '[0-9]+')"),
+        ("total_votes", "regexp_full_match(total_votes, '[0-9]+')"),
+        ("vine", "vine IN ('Y', 'N')"),
+        ("verified_purchase", "verified_purchase IN ('Y', 'N')"),
+        ("review_body", "true"),
+        (
+            "review_date",
+            "regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(review_date, '%Y-%m-%d') IS NOT NULL",
+        ),
+    ]
+)
+_LENGTHS = (
+    f"WITH w AS (SELECT {Q.word_count()} AS w FROM product_reviews WHERE review_body IS NOT NULL), "
+    "h AS (SELECT w, count(*) AS c FROM w GROUP BY w), "
+    "cum AS (SELECT w, sum(c) OVER (ORDER BY w) AS cum, sum(c) OVER () AS n FROM h), "
+    "q AS (SELECT CAST(max(n) AS BIGINT) AS n_rows, "
+    "CAST(min(w) FILTER (WHERE cum * 4 >= n) AS INTEGER) AS q1, "
+    "CAST(min(w) FILTER (WHERE cum * 2 >= n) AS INTEGER) AS q2, "
+    "CAST(min(w) FILTER (WHERE cum * 4 >= 3 * n) AS INTEGER) AS q3 FROM cum)"
+)
+BODY_LENGTH_QUARTILES_SQL = f"{_LENGTHS} SELECT coalesce(n_rows, 0) AS n_rows, q1, q2, q3 FROM q"
+QUARTILE_LENGTH_BUCKETS_SQL = (
+    f"{_LENGTHS}, r AS (SELECT review_id, exported_at, CAST({Q.word_count()} AS INTEGER) AS words FROM product_reviews) "
+    "SELECT review_id, exported_at, words, CASE WHEN words IS NULL THEN NULL WHEN words <= q1 THEN 'Q1' "
+    "WHEN words <= q2 THEN 'Q2' WHEN words <= q3 THEN 'Q3' ELSE 'Q4' END AS bucket FROM r, q"
+)
+KEYED_TRAIN_TEST_SPLIT_SQL = (
+    "SELECT review_id, CASE WHEN substr(md5(review_id || ':42'), 1, 8) < 'e6666666' THEN 'train' ELSE 'test' END AS split "
+    "FROM (SELECT DISTINCT review_id FROM product_reviews)"
+)
+DEDUPE_REVIEW_ROWS_SQL = "SELECT DISTINCT * FROM product_reviews"

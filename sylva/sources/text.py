@@ -41,15 +41,3 @@ def read_numbered_lines(spark: SparkSession, path: str, schema: StructType | Non
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn("line_no", line_no).drop("_block", "_pos", "_first", "_before")
 
-
-def write_lines(df: DataFrame, path: str, file_col: str, order_col: str, value_col: str = "value") -> None:
-    """Write one text file per distinct ``file_col`` (as a partition folder), lines in ``order_col`` order."""
-    (
-        df.repartition(file_col)
-        .sortWithinPartitions(file_col, order_col)
-        .select(file_col, value_col)
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy(file_col)
-        .text(path)
-    )
