@@ -207,6 +207,8 @@ class Id3Trainer:
             F.min_by(s.target, F.struct(-F.col(WEIGHT), F.col(s.target))).alias("majority"),
             F.sum(xlog2x(WEIGHT)).alias("s_c"),
         )
+        if not self.attrs:
+            return stats.select(*keys, "n", "n_classes", "majority", F.lit(None).cast("string").alias("best"))
         if s.criterion == DECLARED_ORDER:
             return stats.select(*keys, "n", "n_classes", "majority", self._first_unused().alias("best"))
 

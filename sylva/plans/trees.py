@@ -44,7 +44,8 @@ def tree_rules(nodes: DataFrame) -> DataFrame:
         .select(
             "model_id",
             "node_id",
-            F.struct("ancestor_depth", F.concat_ws(" = ", "parent_split", "branch_value").alias("term")).alias("step"),
+            # A step under a parent without a split attribute has no condition.
+            F.struct("ancestor_depth", F.concat("parent_split", F.lit(" = "), "branch_value").alias("term")).alias("step"),
         )
     )
     rules = steps.groupBy("model_id", "node_id").agg(
