@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators.current import latest_per_key
-from sylva.sources.storage import committed
+from sylva.sources.storage import exists
 
 BUCKET = "key_bucket"
 
@@ -44,7 +44,7 @@ def merge_latest(
     """Merge ``batch`` into the current-version table at ``table``."""
     keys = [key] if isinstance(key, str) else list(key)
     arriving = batch.withColumn(BUCKET, key_bucket(keys, n_buckets))
-    if committed(spark, table):
+    if exists(spark, table):
         stored = spark.read.parquet(table)
         touched = arriving.select(BUCKET).distinct()
         stored = stored.join(touched, BUCKET, "left_semi").select(*arriving.columns)

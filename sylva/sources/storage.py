@@ -31,6 +31,21 @@ def committed(spark: SparkSession, path: str) -> bool:
             return False
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(conf).exists(p))
+    except Exception:
+        try:
+            spark.read.parquet(path).limit(0).collect()
+            return True
+        except Exception:
+            return False
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> StructType:
     """Write ``df`` as Parquet and return its schema for schema-free read-back."""
     df.write.mode(mode).parquet(path)
