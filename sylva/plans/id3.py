@@ -167,9 +167,14 @@ class Id3Trainer:
         return _case(attribute, [(a, q(a)) for a in self.attrs])
 
     def _domains(self) -> DataFrame:
-        return self.spec.domains.select(
-            F.col("attribute").alias("split_attribute"), F.col("value").cast("string").alias("value")
-        ).distinct()
+        """Declared values per attribute, deduplicated once per run and kept with the progress."""
+        path = f"{self.dir}/domains"
+        if "domains" not in self.schemas and not committed(self.spark, path):
+            declared = self.spec.domains.select(
+                F.col("attribute").alias("split_attribute"), F.col("value").cast("string").alias("value")
+            ).distinct()
+            self.schemas["domains"] = write_parquet(declared, path)
+        return read_parquet(self.spark, path, self.schemas.get("domains"))
 
     def _nodes(self, level: int) -> DataFrame:
         """The nodes of ``level``: the roots, or one child per declared value of each split."""
@@ -213,8 +218,15 @@ class Id3Trainer:
             return stats.select(*keys, "n", "n_classes", "majority", self._first_unused().alias("best"))
 
         long = unpivot_attributes(rows, self.attrs, [*keys, "used", s.target, WEIGHT])
-        candidates = long.where(F.col("used").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), position)")) == 0)
-        cells = candidates.groupBy(*keys, "attribute", "position", "value", s.target).agg(F.sum(WEIGHT).alias("n_vc"))
+        # Attributes already used on the node's path count as NULL rather than
+        # being filtered out, so this branch reads the same exchanged rows as
+        # the class counts above and Spark reuses that one shuffle.
+        free = F.col("used").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), position)")) == 0
+        cells = (
+            long.groupBy(*keys, "attribute", "position", "value", s.target)
+            .agg(F.sum(F.when(free, F.col(WEIGHT))).alias("n_vc"))
+            .where(F.col("n_vc").isNotNull())
+        )
         by_value = Window.partitionBy(*keys, "attribute", "value")
         cells = cells.select(
             "*",
@@ -225,7 +237,8 @@ class Id3Trainer:
             F.sum(F.when(F.col("first_of_value"), xlog2x("n_v"))).alias("s_v"),
             F.sum(xlog2x("n_vc")).alias("s_vc"),
         )
-        scored = per_attr.join(stats, keys).select(
+        # Both sides are partitioned by node already: merge joins need no shuffle.
+        scored = per_attr.join(stats.hint("merge"), keys).select(
             *keys,
             "attribute",
             "position",
@@ -236,7 +249,7 @@ class Id3Trainer:
         )
         rank = F.struct(F.round("gain", s.decimals), -F.col("position"))
         best = scored.groupBy(*keys).agg(F.max_by("attribute", rank).alias("best"))
-        return stats.join(best, keys, "left").select(*keys, "n", "n_classes", "majority", "best")
+        return stats.join(best.hint("merge"), keys, "left").select(*keys, "n", "n_classes", "majority", "best")
 
     def _decide(self, level: int) -> bool:
         """Decide every node of ``level``; True when no node of it splits."""
