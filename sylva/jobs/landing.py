@@ -72,20 +72,25 @@ def ingest_review_rows(spark: SparkSession, data_dir: str, output: str | None =
     return result.kept
 
 
-def landing_batches(reviews: DataFrame) -> list[str]:
-    """Landing file names in delivery order (small metadata: one entry per file)."""
+def landing_batches(reviews: DataFrame, files_per_batch: int = 2) -> list[list[str]]:
+    """Landing file names in delivery order, grouped into batches.
+
+    The list is small metadata (one entry per landing file), streamed to the
+    driver; large deliveries use a larger ``files_per_batch``.
+    """
     files = reviews.select("source_file").distinct().orderBy("source_file")
-    return [r["source_file"] for r in files.toLocalIterator()]
+    names = [r["source_file"] for r in files.toLocalIterator()]
+    return [names[i : i + files_per_batch] for i in range(0, len(names), files_per_batch)]
 
 
 def upsert_current_reviews(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = 16
+    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = 16, files_per_batch: int = 2
 ) -> DataFrame:
-    """Merge the landed review rows, file by file in delivery order, into a current-version table."""
+    """Merge the landed review rows, batch by batch in delivery order, into a current-version table."""
     table = output or job_dir(spark, "current_reviews")
     reviews = read_reviews(spark, data_dir)
-    for name in landing_batches(reviews):
-        merge_latest(spark, table, reviews.where(F.col("source_file") == name), n_buckets=n_buckets)
+    for batch in landing_batches(reviews, files_per_batch):
+        merge_latest(spark, table, reviews.where(F.col("source_file").isin(batch)), n_buckets=n_buckets)
     return read_current(spark, table).select(*REVIEW_SCHEMA.fieldNames())
 
 

@@ -146,6 +146,12 @@ def information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gains(spark, data_dir).select("attribute", "position", "gain")
 
 
+def information_gain_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains over current versions only: repeats and superseded exports removed."""
+    g = S.information_gain(current_features(spark, data_dir), ATTRS, TARGET)
+    return g.select("attribute", "position", S.WEIGHT, "gain")
+
+
 def best_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.best_attribute(_gains(spark, data_dir))
 
@@ -279,6 +285,9 @@ ENTROPY_TERMS_SQL = (
 _GAINS = f"WITH {Q.features_cte('')}, {Q.gains_sql()}"
 CONDITIONAL_ENTROPY_SQL = f"{_GAINS} SELECT attribute, position, conditional_entropy FROM gains"
 INFORMATION_GAIN_SQL = f"{_GAINS} SELECT attribute, position, gain FROM gains"
+INFORMATION_GAIN_CURRENT_REVIEWS_SQL = (
+    f"WITH {Q.current_features_cte()}, {Q.gains_sql()} SELECT attribute, position, n_rows, gain FROM gains"
+)
 BEST_ATTRIBUTE_SQL = f"{_GAINS} SELECT attribute, gain FROM gains ORDER BY round(gain, 9) DESC, position LIMIT 1"
 MAJORITY_LABEL_SQL = (
     f"WITH {Q.features_cte('')}, c AS (SELECT review_body, target, count(*) AS n FROM feat GROUP BY ALL) "

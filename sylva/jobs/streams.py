@@ -29,6 +29,10 @@ def stream_class_counts(spark: SparkSession, data_dir: str, checkpoint: str | No
     return R.stream_class_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_class_counts", checkpoint, output))
 
 
+def stream_category_class_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    return R.stream_category_class_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_category_counts", checkpoint, output))
+
+
 def stream_value_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     return R.stream_value_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_value_counts", checkpoint, output))
 
@@ -52,6 +56,10 @@ STREAM_CLASS_COUNTS_SQL = (
     "t AS (SELECT sum(n) AS t FROM c) "
     "SELECT target, n AS n_rows, CAST(t AS BIGINT) AS n_total, (SELECT -sum((n / t) * log2(n / t)) FROM c, t) AS entropy FROM c, t"
 )
+STREAM_CATEGORY_CLASS_COUNTS_SQL = (
+    f"WITH {Q.features_cte('product_category')} SELECT product_category, count(*) AS n_rows, "
+    "count_if(target) AS n_helpful FROM feat GROUP BY product_category"
+)
 STREAM_INGEST_REVIEWS_SQL = (
     f"WITH {Q.current_features_cte()} SELECT review_id, star_rating, helpful_votes, vine, verified_purchase, "
     "review_body, target, exported_at FROM feat"

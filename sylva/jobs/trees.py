@@ -140,6 +140,16 @@ def evaluate_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy(Fe.REVIEW_TARGET, "prediction").agg(F.count(F.lit(1)).cast("bigint").alias(WEIGHT))
 
 
+def predict_reviews_with_trained_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the main tree, then score every current review with it and write the predictions."""
+    tree = train_review_tree(spark, data_dir)
+    rows = review_training_rows(spark, data_dir)
+    scored = predict_by_path(rows, tree, Fe.REVIEW_ATTRIBUTES).select("review_id", "split", Fe.REVIEW_TARGET, "prediction")
+    path = output or job_dir(spark, "review_tree_predictions")
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def compare_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the gain-ordered and the declared-order trees for every test review."""
     by_gain = train_review_tree(spark, data_dir)

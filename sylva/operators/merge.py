@@ -44,14 +44,15 @@ def merge_latest(
     """Merge ``batch`` into the current-version table at ``table``."""
     keys = [key] if isinstance(key, str) else list(key)
     arriving = batch.withColumn(BUCKET, key_bucket(keys, n_buckets))
-    if exists(spark, table):
-        stored = spark.read.parquet(table)
-        touched = arriving.select(BUCKET).distinct()
-        stored = stored.join(touched, BUCKET, "left_semi").select(*arriving.columns)
-        candidates = stored.unionByName(arriving)
-    else:
-        candidates = arriving
-    merged = latest_per_key(candidates, keys, order)
+    if not exists(spark, table):
+        # A new table: nothing stored to merge with, so write it directly.
+        first = latest_per_key(arriving, keys, order)
+        first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+        return
+    stored = spark.read.parquet(table)
+    touched = arriving.select(BUCKET).distinct()
+    stored = stored.join(touched, BUCKET, "left_semi").select(*arriving.columns)
+    merged = latest_per_key(stored.unionByName(arriving), keys, order)
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (

@@ -31,7 +31,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -274,8 +274,12 @@ class Id3Trainer:
             n.alias(WEIGHT),
             "used",
         )
+        # The number of splitting nodes is observed while the decisions are
+        # written, so deciding whether to go on costs no extra job.
+        watch = Observation(f"level-{level}")
+        decisions = decisions.observe(watch, F.count_if(F.col("split_attribute").isNotNull()).alias("n_internal"))
         self._write(decisions, "decisions", level)
-        if self._finished_at(level):
+        if watch.get["n_internal"] == 0:
             return True
 
         internal = self._read("decisions", level).where(F.col("split_attribute").isNotNull())

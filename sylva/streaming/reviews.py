@@ -85,6 +85,20 @@ def stream_class_counts(spark: SparkSession, source: str, checkpoint: str, outpu
     )
 
 
+def stream_category_class_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+    """Running helpful and unhelpful counts per product category."""
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA), keep=["product_category"])
+    counts = rows.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias(S.WEIGHT), F.count_if(TARGET).alias("n_helpful")
+    )
+    run_until_caught_up(
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(output))
+    )
+    return spark.read.parquet(output).select(
+        "product_category", F.col(S.WEIGHT).cast("bigint").alias(S.WEIGHT), F.col("n_helpful").cast("bigint").alias("n_helpful")
+    )
+
+
 def stream_value_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
     """Running count of every encoded attribute value and label."""
     rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA), keep=[])

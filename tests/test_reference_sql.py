@@ -38,6 +38,7 @@ PAIRS = {
     "conditional_entropy": (reviews.conditional_entropy, reviews.CONDITIONAL_ENTROPY_SQL),
     "information_gain": (reviews.information_gain, reviews.INFORMATION_GAIN_SQL),
     "best_attribute": (reviews.best_attribute, reviews.BEST_ATTRIBUTE_SQL),
+    "information_gain_current_reviews": (reviews.information_gain_current_reviews, reviews.INFORMATION_GAIN_CURRENT_REVIEWS_SQL),
     "majority_label": (reviews.majority_label, reviews.MAJORITY_LABEL_SQL),
     "expand_branches": (reviews.expand_branches, reviews.EXPAND_BRANCHES_SQL),
     "stop_test": (reviews.stop_test, reviews.STOP_TEST_SQL),
@@ -54,6 +55,7 @@ PAIRS = {
     "tree_rules": (models.tree_rules, models.TREE_RULES_SQL),
     "stream_ingest_reviews": (streams.stream_ingest_reviews, streams.STREAM_INGEST_REVIEWS_SQL),
     "stream_class_counts": (streams.stream_class_counts, streams.STREAM_CLASS_COUNTS_SQL),
+    "stream_category_class_counts": (streams.stream_category_class_counts, streams.STREAM_CATEGORY_CLASS_COUNTS_SQL),
 }
 
 
