@@ -3,8 +3,8 @@
 The stored table is partitioned by a hash bucket of the key. Merging a batch
 touches only the buckets its keys fall in:
 
-1. read the stored rows of those buckets (partition pruning by a semi-join
-   on the bucket column);
+1. read the stored rows of those buckets only (the touched bucket numbers,
+   at most ``n_buckets`` of them, prune partitions before the scan);
 2. keep, per key, the row with the greatest order value among stored and
    arriving rows, so a late row with an older export never wins;
 3. write the merged buckets to a staging folder, then overwrite exactly those
@@ -49,9 +49,10 @@ def merge_latest(
         first = latest_per_key(arriving, keys, order)
         first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
         return
-    stored = spark.read.parquet(table)
-    touched = arriving.select(BUCKET).distinct()
-    stored = stored.join(touched, BUCKET, "left_semi").select(*arriving.columns)
+    # The touched buckets are at most ``n_buckets`` small integers; as a
+    # literal list they prune the stored table's partitions at planning time.
+    touched = [r[0] for r in arriving.select(BUCKET).distinct().collect()]
+    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*arriving.columns)
     merged = latest_per_key(stored.unionByName(arriving), keys, order)
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
