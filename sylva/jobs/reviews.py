@@ -33,9 +33,20 @@ def current_features(spark: SparkSession, data_dir: str, keep: list[str] | None
     return C.latest_per_key(features(spark, data_dir, keep))
 
 
-def split_features(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Current review features with their keyed 'train'/'test' split."""
-    return current_features(spark, data_dir, keep).withColumn("split", C.keyed_split())
+def split_features(
+    spark: SparkSession, data_dir: str, keep: list[str] | None = None, only: str | None = None, seed: int = C.SPLIT_SEED
+) -> DataFrame:
+    """Current review features with their keyed 'train'/'test' split.
+
+    The split depends on the review id alone, so every version of a review
+    shares it; ``only`` keeps one split before the current version is picked,
+    which shuffles only that split's rows.
+    """
+    keep = ["review_id", "exported_at"] + [c for c in (keep or []) if c not in ("review_id", "exported_at")]
+    rows = features(spark, data_dir, keep).withColumn("split", C.keyed_split(seed=seed))
+    if only is not None:
+        rows = rows.where(F.col("split") == only)
+    return C.latest_per_key(rows)
 
 
 # -- encoders ----------------------------------------------------------------

@@ -26,11 +26,11 @@ WEATHER_ATTRIBUTES = ["outlook", "temperature", "humidity", "wind"]
 WEATHER_TARGET = "play_baseball"
 
 
-def review_training_rows(spark: SparkSession, data_dir: str, seed: int = C.SPLIT_SEED, keep: list[str] | None = None) -> DataFrame:
-    rows = current = split_features(spark, data_dir, keep)
-    if seed != C.SPLIT_SEED:
-        rows = current.withColumn("split", C.keyed_split(seed=seed))
-    return rows
+def review_training_rows(
+    spark: SparkSession, data_dir: str, seed: int = C.SPLIT_SEED, keep: list[str] | None = None, only: str | None = None
+) -> DataFrame:
+    """Current review features with their keyed split; ``only`` keeps one split."""
+    return split_features(spark, data_dir, keep, only, seed)
 
 
 def _review_tree(
@@ -49,7 +49,7 @@ def _review_tree(
 ) -> DataFrame | None:
     keep = list(group_cols) + [a for a in attributes if a not in Fe.REVIEW_ATTRIBUTES]
     if rows is None:
-        rows = review_training_rows(spark, data_dir, seed, keep)
+        rows = review_training_rows(spark, data_dir, seed, keep, only="train")
     train = rows.where(F.col("split") == "train")
     domains = read_domains(spark, data_dir, "reviews")
     if extra_domains is not None:
@@ -82,7 +82,7 @@ def train_review_tree_no_rating(spark: SparkSession, data_dir: str, output: str
 
 def train_review_tree_with_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Product category as a sixth attribute; its domain is the categories seen in training."""
-    rows = review_training_rows(spark, data_dir, keep=["product_category"])
+    rows = review_training_rows(spark, data_dir, keep=["product_category"], only="train")
     categories = (
         rows.where(F.col("split") == "train")
         .select(F.lit("product_category").alias("attribute"), F.lit(5).alias("position"), F.col("product_category").alias("value"))
@@ -101,7 +101,7 @@ def train_trees_per_category(spark: SparkSession, data_dir: str, output: str | N
 
 def grow_tree_one_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root's decision and its children's own decisions: levels 0 and 1 of the main tree."""
-    train = review_training_rows(spark, data_dir).where(F.col("split") == "train")
+    train = review_training_rows(spark, data_dir, only="train")
     spec = Id3Spec(
         attributes=Fe.REVIEW_ATTRIBUTES,
         target=Fe.REVIEW_TARGET,
@@ -130,7 +130,7 @@ def resume_review_tree_training(
 # -- evaluation --------------------------------------------------------------
 
 def _test_rows(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return review_training_rows(spark, data_dir, keep=keep).where(F.col("split") == "test")
+    return review_training_rows(spark, data_dir, keep=keep, only="test")
 
 
 def evaluate_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
