@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions import sql_fragments as Q
 from sylva.jobs.reviews import current_features
 from sylva.operators import features as Fe
 from sylva.plans import trees as Tr
@@ -70,7 +71,7 @@ def score_reviews_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFra
     """Score every current review with every saved review model; predictions are written to a table."""
     routed = _routed_reviews(spark, data_dir)
     scored = routed.select(
-        "review_id", "model_id", F.when(F.col("at_leaf"), F.col("label") == F.lit("true")).alias("prediction")
+        "review_id", "model_id", F.when(F.col("at_leaf"), F.coalesce(F.col("label") == F.lit("true"), F.lit(False))).alias("prediction")
     )
     return _write_and_reload(scored, spark, "review_predictions")
 
@@ -104,3 +105,59 @@ SELECT l.model_id, l.node_id, coalesce(string_agg(w.term, ' AND ' ORDER BY w.dep
 FROM tree_nodes l LEFT JOIN walk w ON w.leaf_id = l.node_id AND w.term IS NOT NULL
 WHERE l.split_attribute IS NULL GROUP BY l.model_id, l.node_id, l.label, l.n_rows
 """
+
+
+def _walk_sql(rows: str, values: dict[str, str], prefix: str, keys: str) -> str:
+    """A recursive walk of every row through every model; one output row per node on each route."""
+    pick = " ".join(f"WHEN '{a}' THEN w.{c}" for a, c in values.items())
+    cols = ", ".join(values.values())
+    wcols = ", ".join(f"w.{c}" for c in values.values())
+    rcols = ", ".join(f"r.{c}" for c in values.values())
+    kcols = ", ".join(f"w.{k.strip()}" for k in keys.split(","))
+    rkeys = ", ".join(f"r.{k.strip()}" for k in keys.split(","))
+    return f"""
+    models AS (SELECT * FROM tree_nodes WHERE starts_with(model_id, '{prefix}')),
+    walk AS (
+        SELECT {rkeys}, m.model_id, m.node_id, m.depth, {rcols}
+        FROM ({rows}) r CROSS JOIN (SELECT model_id, node_id, depth FROM models WHERE parent_id IS NULL) m
+        UNION ALL
+        SELECT {kcols}, c.model_id, c.node_id, c.depth, {wcols}
+        FROM walk w
+        JOIN models p ON p.model_id = w.model_id AND p.node_id = w.node_id AND p.split_attribute IS NOT NULL
+        JOIN models c ON c.model_id = p.model_id AND c.parent_id = p.node_id
+             AND c.branch_value = CASE p.split_attribute {pick} END
+    ),
+    stops AS (
+        SELECT {keys}, model_id, arg_max(node_id, depth) AS node_id FROM walk GROUP BY ALL
+    ),
+    routed AS (
+        SELECT s.*, m.split_attribute IS NULL AS at_leaf, m.label FROM stops s JOIN models m USING (model_id, node_id)
+    )"""
+
+
+_REVIEW_VALUES = {a: f"v_{a}" for a in Fe.REVIEW_ATTRIBUTES}
+_REVIEW_ROWS = (
+    "SELECT review_id, target, " + ", ".join(f"CAST({a} AS VARCHAR) AS v_{a}" for a in Fe.REVIEW_ATTRIBUTES) + " FROM feat"
+)
+_REVIEW_WALK = f"WITH RECURSIVE {Q.current_features_cte()}, {_walk_sql(_REVIEW_ROWS, _REVIEW_VALUES, REVIEW_MODELS, 'review_id, target')}"
+ROUTE_ROWS_TO_LEAVES_SQL = f"{_REVIEW_WALK} SELECT review_id, model_id, node_id, at_leaf FROM routed"
+LEAF_COVERAGE_SQL = (
+    f"{_REVIEW_WALK} SELECT model_id, count(*) AS n_rows, count_if(at_leaf) AS n_at_leaf, count_if(NOT at_leaf) AS n_stuck "
+    "FROM routed GROUP BY model_id"
+)
+NODE_STATISTICS_SQL = (
+    f"{_REVIEW_WALK}, reach AS (SELECT model_id, node_id, count(*) AS n, count_if(target) AS t FROM walk GROUP BY ALL) "
+    "SELECT m.model_id, m.node_id, coalesce(n, 0) AS n_rows, coalesce(t, 0) AS n_true, "
+    "CASE WHEN coalesce(n, 0) = 0 OR t = 0 OR t = n THEN 0.0 "
+    "ELSE -((t / n) * log2(t / n) + ((n - t) / n) * log2((n - t) / n)) END AS entropy "
+    "FROM models m LEFT JOIN reach r ON r.model_id = m.model_id AND r.node_id = m.node_id"
+)
+SCORE_REVIEWS_WITH_SAVED_TREE_SQL = (
+    f"{_REVIEW_WALK} SELECT review_id, model_id, CASE WHEN at_leaf THEN coalesce(label = 'true', false) END AS prediction FROM routed"
+)
+_WEATHER_VALUES = {a: f"v_{a}" for a in WEATHER_ATTRIBUTES}
+_WEATHER_ROWS = "SELECT day_id, " + ", ".join(f"{a} AS v_{a}" for a in WEATHER_ATTRIBUTES) + " FROM weather_days"
+SCORE_WEATHER_WITH_SAVED_TREE_SQL = (
+    f"WITH RECURSIVE {_walk_sql(_WEATHER_ROWS, _WEATHER_VALUES, WEATHER_MODELS, 'day_id')} "
+    "SELECT day_id, model_id, CASE WHEN at_leaf THEN label END AS prediction FROM routed"
+)

@@ -53,6 +53,11 @@ PAIRS = {
     "unseen_value_report": (weather.unseen_value_report, weather.UNSEEN_VALUE_REPORT_SQL),
     "tree_summary": (models.tree_summary, models.TREE_SUMMARY_SQL),
     "tree_rules": (models.tree_rules, models.TREE_RULES_SQL),
+    "route_rows_to_leaves": (models.route_rows_to_leaves, models.ROUTE_ROWS_TO_LEAVES_SQL),
+    "leaf_coverage": (models.leaf_coverage, models.LEAF_COVERAGE_SQL),
+    "node_statistics": (models.node_statistics, models.NODE_STATISTICS_SQL),
+    "score_reviews_with_saved_tree": (models.score_reviews_with_saved_tree, models.SCORE_REVIEWS_WITH_SAVED_TREE_SQL),
+    "score_weather_with_saved_tree": (models.score_weather_with_saved_tree, models.SCORE_WEATHER_WITH_SAVED_TREE_SQL),
     "stream_ingest_reviews": (streams.stream_ingest_reviews, streams.STREAM_INGEST_REVIEWS_SQL),
     "stream_class_counts": (streams.stream_class_counts, streams.STREAM_CLASS_COUNTS_SQL),
     "stream_category_class_counts": (streams.stream_category_class_counts, streams.STREAM_CATEGORY_CLASS_COUNTS_SQL),
