@@ -255,7 +255,10 @@ class Id3Trainer:
         """Decide every node of ``level``; True when no node of it splits."""
         s = self.spec
         keys = self.keys
-        rows = self._read("rows", level).repartition(*keys)
+        # The level's weighted rows are small (bounded by the distinct
+        # attribute combinations); one partitioned, cached copy feeds every
+        # aggregate of the level.
+        rows = self._read("rows", level).repartition(*keys).persist()
         stats = self._node_stats(rows)
         n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         is_leaf = (
@@ -279,6 +282,7 @@ class Id3Trainer:
         watch = Observation(f"level-{level}")
         decisions = decisions.observe(watch, F.count_if(F.col("split_attribute").isNotNull()).alias("n_internal"))
         self._write(decisions, "decisions", level)
+        rows.unpersist()
         if watch.get["n_internal"] == 0:
             return True
 
