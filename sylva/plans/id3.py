@@ -36,13 +36,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sylva.functions.entropy import entropy_from_sums, xlog2x
-from sylva.operators.stats import WEIGHT, unpivot_attributes
+from sylva.operators.stats import WEIGHT
 from sylva.sources.storage import committed, read_parquet, write_parquet
 
 NODE_COLUMNS = ["path", "parent_path", "depth", "branch_value", "split_attribute", "label", WEIGHT]
 
 GAIN = "gain"
 DECLARED_ORDER = "declared_order"
+# Pseudo-attribute under which every row is counted once, for class counts.
+NODE_ATTRIBUTE = "\u0000node"
 
 
 def q(name: str) -> Column:
@@ -197,43 +199,55 @@ class Id3Trainer:
             out = F.when(free, F.lit(a)) if out is None else out.when(free, F.lit(a))
         return out
 
-    def _node_stats(self, rows: DataFrame) -> DataFrame:
-        """Per node: size, class count, majority label, entropy and best attribute.
+    def _cells(self, rows: DataFrame) -> DataFrame:
+        """Weights per ``(node, attribute, value, class)`` for the attributes still free at each node.
 
-        ``rows`` is hash-partitioned by node, so every aggregate and window
-        below is keyed by a superset of the node key and needs no shuffle.
+        Every row also counts under a pseudo-attribute holding one value, which
+        gives the node's class counts even when no attribute is left. The sums
+        use partial aggregation before the shuffle, so a node holding most of
+        the rows (the root, a hot group) never sends its rows to one task:
+        only per-task partial cell counts move. The result is small (nodes x
+        values x classes) and is partitioned and cached by node, so every
+        later aggregate, window and join of the level runs without a shuffle.
         """
         s = self.spec
+        node_entry = F.struct(
+            F.lit(NODE_ATTRIBUTE).alias("attribute"), F.lit(-1).alias("position"), F.lit("").alias("value")
+        )
+        entries = [
+            F.struct(F.lit(a).alias("attribute"), F.lit(i).alias("position"), q(a).cast("string").alias("value"))
+            for i, a in enumerate(self.attrs)
+        ]
+        long = rows.select(*self.keys, "used", s.target, WEIGHT, F.inline(F.array(node_entry, *entries)))
+        free = (F.col("position") < 0) | (F.col("used").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), position)")) == 0)
+        cells = long.where(free).groupBy(*self.keys, "used", "attribute", "position", "value", s.target).agg(
+            F.sum(WEIGHT).alias("n_vc")
+        )
+        return cells.repartition(*self.keys).persist()
+
+    def _node_stats(self, cells: DataFrame) -> DataFrame:
+        """Per node: size, class count, majority label, entropy and best attribute."""
+        s = self.spec
         keys = self.keys
-        classes = rows.groupBy(*keys, "used", s.target).agg(F.sum(WEIGHT).alias(WEIGHT))
+        classes = cells.where(F.col("position") < 0)
         stats = classes.groupBy(*keys, "used").agg(
-            F.sum(WEIGHT).alias("n"),
+            F.sum("n_vc").alias("n"),
             F.count(F.lit(1)).alias("n_classes"),
-            F.min_by(s.target, F.struct(-F.col(WEIGHT), F.col(s.target))).alias("majority"),
-            F.sum(xlog2x(WEIGHT)).alias("s_c"),
+            F.min_by(s.target, F.struct(-F.col("n_vc"), F.col(s.target))).alias("majority"),
+            F.sum(xlog2x("n_vc")).alias("s_c"),
         )
         if not self.attrs:
             return stats.select(*keys, "n", "n_classes", "majority", F.lit(None).cast("string").alias("best"))
         if s.criterion == DECLARED_ORDER:
             return stats.select(*keys, "n", "n_classes", "majority", self._first_unused().alias("best"))
 
-        long = unpivot_attributes(rows, self.attrs, [*keys, "used", s.target, WEIGHT])
-        # Attributes already used on the node's path count as NULL rather than
-        # being filtered out, so this branch reads the same exchanged rows as
-        # the class counts above and Spark reuses that one shuffle.
-        free = F.col("used").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), position)")) == 0
-        cells = (
-            long.groupBy(*keys, "attribute", "position", "value", s.target)
-            .agg(F.sum(F.when(free, F.col(WEIGHT))).alias("n_vc"))
-            .where(F.col("n_vc").isNotNull())
-        )
         by_value = Window.partitionBy(*keys, "attribute", "value")
-        cells = cells.select(
+        attr_cells = cells.where(F.col("position") >= 0).select(
             "*",
             F.sum("n_vc").over(by_value).alias("n_v"),
             (F.row_number().over(by_value.orderBy(s.target)) == 1).alias("first_of_value"),
         )
-        per_attr = cells.groupBy(*keys, "attribute", "position").agg(
+        per_attr = attr_cells.groupBy(*keys, "attribute", "position").agg(
             F.sum(F.when(F.col("first_of_value"), xlog2x("n_v"))).alias("s_v"),
             F.sum(xlog2x("n_vc")).alias("s_vc"),
         )
@@ -255,11 +269,8 @@ class Id3Trainer:
         """Decide every node of ``level``; True when no node of it splits."""
         s = self.spec
         keys = self.keys
-        # The level's weighted rows are small (bounded by the distinct
-        # attribute combinations); one partitioned, cached copy feeds every
-        # aggregate of the level.
-        rows = self._read("rows", level).repartition(*keys).persist()
-        stats = self._node_stats(rows)
+        cells = self._cells(self._read("rows", level))
+        stats = self._node_stats(cells)
         n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         is_leaf = (
             (n < s.min_rows) | (F.col("used") == self.full_mask) | (F.col("n_classes") == 1) | F.col("best").isNull()
@@ -282,7 +293,7 @@ class Id3Trainer:
         watch = Observation(f"level-{level}")
         decisions = decisions.observe(watch, F.count_if(F.col("split_attribute").isNotNull()).alias("n_internal"))
         self._write(decisions, "decisions", level)
-        rows.unpersist()
+        cells.unpersist()
         if watch.get["n_internal"] == 0:
             return True
 
