@@ -25,6 +25,20 @@ from pyspark.sql import functions as F
 from sylva.plans.id3 import q
 
 
+# Node tables up to this many rows are broadcast to every task. Each row is a
+# few short strings, so the bound keeps a broadcast to tens of megabytes.
+MAX_BROADCAST_NODES = 200_000
+
+
+def bounded_broadcast(nodes: DataFrame, max_rows: int = MAX_BROADCAST_NODES) -> DataFrame:
+    """Broadcast ``nodes`` when its row count is within ``max_rows``.
+
+    The count is checked at run time (one small job); a larger table is left
+    to the planner, which joins by shuffle with skew handling.
+    """
+    return F.broadcast(nodes) if nodes.limit(max_rows + 1).count() <= max_rows else nodes
+
+
 def _lookup(key: Column, columns: Mapping[str, Column]) -> Column:
     out = None
     for name, col in columns.items():
@@ -51,6 +65,7 @@ def route_by_path(
     text of the row's value; ``max_depth`` bounds the number of levels.
     """
     groups = list(group_cols)
+    nodes = bounded_broadcast(nodes)
     internal = nodes.where(F.col("split_attribute").isNotNull()).select(
         *groups, F.col("path").alias("_path"), F.col("split_attribute").alias("_split")
     )
@@ -122,6 +137,7 @@ def route_saved(
     """
     depth = nodes.agg(F.max("depth")).first()[0]
     chunks = _model_roots(nodes)
+    nodes = bounded_broadcast(nodes)
     if not chunks:
         return None
     internal = nodes.where(F.col("split_attribute").isNotNull()).select(
