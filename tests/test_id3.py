@@ -168,3 +168,29 @@ def test_saved_tree_reloads_unchanged(spark, sf001, scratch):
     tree = T.train_review_tree(spark, sf001, output=scratch + "/m")
     reloaded = spark.read.parquet(scratch + "/m/nodes")
     assert _nodes(tree) == _nodes(reloaded)
+
+
+def _review_domains(spark, folder):
+    domains = {}
+    for r in read_domains(spark, folder, "reviews").orderBy("position").collect():
+        domains.setdefault(r["attribute"], []).append(r["value"])
+    return domains
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_attribute_tree_matches_brute_force(spark, data_root, folder):
+    import os
+
+    path = os.path.join(data_root, folder)
+    tree = T.train_review_tree_with_category(spark, path)
+    train = [r.asDict() for r in R.split_features(spark, path, ["product_category"]).where(F.col("split") == "train").collect()]
+    domains = _review_domains(spark, path)
+    domains["product_category"] = sorted({r["product_category"] for r in train})
+    attrs = [*R.ATTRS, "product_category"]
+    assert _nodes(tree) == id3(train, attrs, "target", domains, default="false", text=spark_text)
+
+
+def test_gain_tree_on_odd_rows_matches_brute_force(spark, odd):
+    tree = T.train_review_tree(spark, odd)
+    train = [r.asDict() for r in R.split_features(spark, odd).where(F.col("split") == "train").collect()]
+    assert _nodes(tree) == id3(train, R.ATTRS, "target", _review_domains(spark, odd), default="false", text=spark_text)
