@@ -116,3 +116,124 @@ def gains_sql(group: str = "", attributes=ATTRIBUTES, source: str = "feat", targ
                      greatest(target_entropy - conditional_entropy, 0.0) AS gain
               FROM ce JOIN h USING ({g}attribute, position))
     """
+
+
+def id3_sql(
+    rows_sql: str,
+    attributes: list[str],
+    target: str,
+    domains_sql: str,
+    *,
+    group: str | None = None,
+    declared_order: bool = False,
+    default_label: str = "NULL",
+    levels: int | None = None,
+) -> str:
+    """The ID3 node table as SQL: one block of CTEs per tree level, unrolled.
+
+    ``rows_sql`` yields the attribute columns (as text) and the target;
+    ``domains_sql`` yields ``attribute, value``. Each level computes node
+    sizes, classes and majorities, the best free attribute (or the first free
+    one), the decisions, the children of split nodes and the rows routed to
+    them. Output columns follow the trained node table.
+    """
+    levels = len(attributes) + 1 if levels is None else levels
+    g = f"{group}, " if group else ""
+    pick = " ".join(f"WHEN '{a}' THEN r.{a}" for a in attributes)
+    ctes = [
+        f"dom AS MATERIALIZED (SELECT DISTINCT attribute, value FROM ({domains_sql}))",
+        f"r0 AS MATERIALIZED (SELECT {g}'' AS path, '|' AS used, {', '.join(attributes)}, {target} AS t "
+        f"FROM ({rows_sql}) WHERE {target} IS NOT NULL)",
+    ]
+    if group:
+        ctes.append(
+            f"n0 AS MATERIALIZED (SELECT DISTINCT {group}, '' AS path, CAST(NULL AS VARCHAR) AS parent_path, 0 AS depth, "
+            "CAST(NULL AS VARCHAR) AS branch_value, '|' AS used FROM r0)"
+        )
+    else:
+        ctes.append(
+            "n0 AS MATERIALIZED (SELECT '' AS path, CAST(NULL AS VARCHAR) AS parent_path, 0 AS depth, "
+            "CAST(NULL AS VARCHAR) AS branch_value, '|' AS used)"
+        )
+    all_used = " AND ".join(f"position('|{a}|' IN n.used) > 0" for a in attributes) or "true"
+    for L in range(levels):
+        ctes.append(f"c{L} AS MATERIALIZED (SELECT {g}path, t, count(*) AS n FROM r{L} GROUP BY ALL)")
+        ctes.append(
+            f"s{L} AS MATERIALIZED (SELECT {g}path, sum(n) AS n, count(*) AS k, arg_min(t, (-n, t)) AS maj FROM c{L} GROUP BY ALL)"
+        )
+        if declared_order or not attributes:
+            first = " ".join(f"WHEN position('|{a}|' IN used) = 0 THEN '{a}'" for a in attributes)
+            best = f"CASE {first} END" if attributes else "CAST(NULL AS VARCHAR)"
+            ctes.append(f"b{L} AS MATERIALIZED (SELECT {g}path, {best} AS best FROM n{L})")
+        else:
+            long = " UNION ALL ".join(
+                f"SELECT {g}path, '{a}' AS attribute, {i} AS position, {a} AS value, t FROM r{L} "
+                f"WHERE position('|{a}|' IN used) = 0"
+                for i, a in enumerate(attributes)
+            )
+            ctes.append(
+                f"w{L} AS MATERIALIZED (SELECT *, "
+                f"sum(n_vc) OVER (PARTITION BY {g}path, attribute, value) AS n_v, "
+                f"sum(n_vc) OVER (PARTITION BY {g}path, attribute, t) AS n_c, "
+                f"sum(n_vc) OVER (PARTITION BY {g}path, attribute) AS nn "
+                f"FROM (SELECT {g}path, attribute, position, value, t, count(*) AS n_vc FROM ({long}) GROUP BY ALL))"
+            )
+            ctes.append(
+                f"g{L} AS MATERIALIZED (SELECT {g}path, attribute, position, greatest(h - ce, 0.0) AS gain FROM "
+                f"(SELECT {g}path, attribute, position, -sum((n_vc / nn) * log2(n_vc / n_v)) AS ce FROM w{L} GROUP BY ALL) "
+                f"JOIN (SELECT {g}path, attribute, position, -sum((n_c / nn) * log2(n_c / nn)) AS h "
+                f"FROM (SELECT DISTINCT {g}path, attribute, position, t, n_c, nn FROM w{L}) GROUP BY ALL) "
+                f"USING ({g}path, attribute, position))"
+            )
+            ctes.append(
+                f"b{L} AS MATERIALIZED (SELECT {g}path, arg_max(attribute, (round(gain, 9), -position)) AS best "
+                f"FROM g{L} GROUP BY ALL)"
+            )
+        leaf = f"(coalesce(s.n, 0) < 2 OR ({all_used}) OR s.k = 1 OR b.best IS NULL)"
+        ctes.append(
+            f"d{L} AS MATERIALIZED (SELECT {''.join('n.' + group + ', ' if group else '')}n.path, n.parent_path, n.depth, n.branch_value, n.used, "
+            f"CASE WHEN NOT {leaf} THEN b.best END AS split_attribute, "
+            f"CASE WHEN {leaf} THEN CASE WHEN coalesce(s.n, 0) = 0 THEN {default_label} ELSE CAST(s.maj AS VARCHAR) END END AS label, "
+            f"CAST(coalesce(s.n, 0) AS BIGINT) AS n_rows "
+            f"FROM n{L} n LEFT JOIN s{L} s USING ({g}path) LEFT JOIN b{L} b USING ({g}path))"
+        )
+        ctes.append(
+            f"n{L + 1} AS MATERIALIZED (SELECT {''.join('d.' + group + ', ' if group else '')}d.path || '/' || d.split_attribute || '=' || m.value AS path, "
+            f"d.path AS parent_path, {L + 1} AS depth, m.value AS branch_value, d.used || d.split_attribute || '|' AS used "
+            f"FROM d{L} d JOIN dom m ON m.attribute = d.split_attribute)"
+        )
+        ctes.append(
+            f"r{L + 1} AS MATERIALIZED (SELECT {''.join('r.' + group + ', ' if group else '')}r.path || '/' || d.split_attribute || '=' || "
+            f"(CASE d.split_attribute {pick} END) AS path, d.used || d.split_attribute || '|' AS used, "
+            f"{', '.join('r.' + a for a in attributes)}, r.t FROM r{L} r JOIN d{L} d USING ({g}path) "
+            f"JOIN dom m ON m.attribute = d.split_attribute AND m.value = (CASE d.split_attribute {pick} END))"
+        )
+    union = " UNION ALL ".join(
+        f"SELECT {g}path, parent_path, CAST(depth AS INTEGER) AS depth, branch_value, split_attribute, label, n_rows FROM d{L}"
+        for L in range(levels)
+    )
+    return "WITH " + ", ".join(ctes) + " " + union
+
+
+def route_sql(rows_sql: str, tree_sql: str, attributes: list[str], key: str, group: str | None = None) -> str:
+    """Walk each row of ``rows_sql`` down a path-keyed tree; one row per input row and stopping path.
+
+    Output: ``key``, the row's other columns are not kept; ``path``, ``at_leaf``, ``label``.
+    """
+    gj = f"AND t.{group} = w.{group} " if group else ""
+    g = f"{group}, " if group else ""
+    wg = f"w.{group}, " if group else ""
+    pick = " ".join(f"WHEN '{a}' THEN w.{a}" for a in attributes)
+    return f"""
+    tree AS MATERIALIZED ({tree_sql}),
+    walk AS (
+        SELECT {key}, {g}'' AS path, 0 AS depth, {', '.join(attributes)} FROM ({rows_sql})
+        UNION ALL
+        SELECT w.{key}, {wg}c.path, w.depth + 1, {', '.join('w.' + a for a in attributes)}
+        FROM walk w JOIN tree t ON t.path = w.path {gj}AND t.split_attribute IS NOT NULL
+        JOIN tree c ON c.path = w.path || '/' || t.split_attribute || '=' || (CASE t.split_attribute {pick} END)
+             {gj.replace('t.', 'c.')}
+    ),
+    stops AS (SELECT {key}, {g}arg_max(path, depth) AS path FROM walk GROUP BY ALL),
+    routed AS (SELECT s.{key}, {''.join('s.' + group + ', ' if group else '')}s.path, t.split_attribute IS NULL AS at_leaf, t.label
+               FROM stops s JOIN tree t ON t.path = s.path {gj.replace('w.', 's.')})"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions import sql_fragments as Q
 from sylva.operators import current as C
 from sylva.operators import features as Fe
 from sylva.operators.stats import WEIGHT
@@ -193,3 +194,70 @@ def train_weather_tree_declared_order(spark: SparkSession, data_dir: str, output
     """Weather tree where every node splits on its first unused attribute."""
     return _weather_tree(spark, data_dir, DECLARED_ORDER, output)
 
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_TEXT_ATTRS = ", ".join(f"CAST({a} AS VARCHAR) AS {a}" for a in Fe.REVIEW_ATTRIBUTES)
+_SPLIT = "CASE WHEN substr(md5(review_id || ':42'), 1, 8) < 'e6666666' THEN 'train' ELSE 'test' END"
+_CURRENT = (
+    f"SELECT {Q.review_features('review_id, exported_at, product_category')}, {_SPLIT} AS split FROM product_reviews "
+    "QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY exported_at DESC) = 1"
+)
+_TRAIN = f"SELECT review_id, product_category, {_TEXT_ATTRS}, target FROM ({_CURRENT}) WHERE split = 'train'"
+_TEST = f"SELECT review_id, product_category, {_TEXT_ATTRS}, target FROM ({_CURRENT}) WHERE split = 'test'"
+_REVIEW_DOMAINS = "SELECT attribute, value FROM feature_domains WHERE dataset = 'reviews'"
+_CATEGORY_DOMAINS = f"{_REVIEW_DOMAINS} UNION ALL SELECT DISTINCT 'product_category', product_category FROM ({_TRAIN})"
+
+TRAIN_REVIEW_TREE_SQL = Q.id3_sql(_TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, default_label="'false'")
+TRAIN_REVIEW_TREE_DECLARED_ORDER_SQL = Q.id3_sql(
+    _TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, declared_order=True, default_label="'false'"
+)
+TRAIN_REVIEW_TREE_NO_RATING_SQL = Q.id3_sql(
+    _TRAIN, Fe.REVIEW_ATTRIBUTES_NO_RATING, "target", _REVIEW_DOMAINS, default_label="'false'"
+)
+TRAIN_REVIEW_TREE_WITH_CATEGORY_SQL = Q.id3_sql(
+    _TRAIN, [*Fe.REVIEW_ATTRIBUTES, "product_category"], "target", _CATEGORY_DOMAINS, default_label="'false'"
+)
+TRAIN_TREES_PER_CATEGORY_SQL = Q.id3_sql(
+    _TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, group="product_category", default_label="'false'"
+)
+GROW_TREE_ONE_LEVEL_SQL = Q.id3_sql(_TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, default_label="'false'", levels=2)
+RESUME_REVIEW_TREE_TRAINING_SQL = TRAIN_REVIEW_TREE_SQL
+_WEATHER_ROWS = "SELECT outlook, temperature, humidity, wind, play_baseball FROM weather_days"
+_WEATHER_DOMAINS = "SELECT attribute, value FROM feature_domains WHERE dataset = 'weather'"
+TRAIN_WEATHER_TREE_SQL = Q.id3_sql(_WEATHER_ROWS, WEATHER_ATTRIBUTES, WEATHER_TARGET, _WEATHER_DOMAINS)
+TRAIN_WEATHER_TREE_DECLARED_ORDER_SQL = Q.id3_sql(
+    _WEATHER_ROWS, WEATHER_ATTRIBUTES, WEATHER_TARGET, _WEATHER_DOMAINS, declared_order=True
+)
+
+
+def _routed(tree_sql: str, name: str, group: str | None = None, rows: str = "test_rows") -> str:
+    route = Q.route_sql(f"SELECT * FROM {rows}", tree_sql, Fe.REVIEW_ATTRIBUTES, "review_id", group)
+    return route.replace("tree AS MATERIALIZED", f"tree_{name} AS MATERIALIZED").replace(
+        "JOIN tree ", f"JOIN tree_{name} "
+    ).replace("walk", f"walk_{name}").replace("stops", f"stops_{name}").replace("routed", f"routed_{name}")
+
+
+_PREDICT = "CASE WHEN at_leaf THEN label = 'true' END"
+EVALUATE_REVIEW_TREE_SQL = (
+    f"WITH RECURSIVE test_rows AS MATERIALIZED ({_TEST}), {_routed(TRAIN_REVIEW_TREE_SQL, 'g')} "
+    f"SELECT t.target, {_PREDICT} AS prediction, count(*) AS n_rows FROM routed_g r JOIN test_rows t USING (review_id) GROUP BY ALL"
+)
+COMPARE_TREE_PREDICTIONS_SQL = (
+    f"WITH RECURSIVE test_rows AS MATERIALIZED ({_TEST}), {_routed(TRAIN_REVIEW_TREE_SQL, 'g')}, "
+    f"{_routed(TRAIN_REVIEW_TREE_DECLARED_ORDER_SQL, 'd')} "
+    f"SELECT t.review_id, t.target, CASE WHEN g.at_leaf THEN g.label = 'true' END AS prediction_gain, "
+    f"CASE WHEN d.at_leaf THEN d.label = 'true' END AS prediction_declared "
+    "FROM test_rows t JOIN routed_g g USING (review_id) JOIN routed_d d USING (review_id)"
+)
+CONFUSION_MATRIX_BY_CATEGORY_SQL = (
+    f"WITH RECURSIVE test_rows AS MATERIALIZED ({_TEST}), {_routed(TRAIN_TREES_PER_CATEGORY_SQL, 'c', 'product_category')} "
+    f"SELECT t.product_category, t.target, {_PREDICT} AS prediction, count(*) AS n_rows "
+    "FROM routed_c r JOIN test_rows t USING (review_id) GROUP BY ALL"
+)
+PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL = (
+    f"WITH RECURSIVE all_rows AS MATERIALIZED (SELECT review_id, split, {_TEXT_ATTRS}, target FROM ({_CURRENT})), "
+    f"{_routed(TRAIN_REVIEW_TREE_SQL, 'a', rows='all_rows')} "
+    f"SELECT t.review_id, t.split, t.target, {_PREDICT} AS prediction FROM routed_a r JOIN all_rows t USING (review_id)"
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sylva.jobs import landing, lines, models, reviews, streams, weather
+from sylva.jobs import landing, lines, models, reviews, streams, trees, weather
 from tests.compare import diff, duckdb_connection, rows_of_duckdb, rows_of_spark
 
 PAIRS = {
@@ -51,6 +51,19 @@ PAIRS = {
     "weather_information_gain": (weather.weather_information_gain, weather.WEATHER_INFORMATION_GAIN_SQL),
     "infer_domains": (weather.infer_domains, weather.INFER_DOMAINS_SQL),
     "unseen_value_report": (weather.unseen_value_report, weather.UNSEEN_VALUE_REPORT_SQL),
+    "train_review_tree": (trees.train_review_tree, trees.TRAIN_REVIEW_TREE_SQL),
+    "train_review_tree_declared_order": (trees.train_review_tree_declared_order, trees.TRAIN_REVIEW_TREE_DECLARED_ORDER_SQL),
+    "train_review_tree_no_rating": (trees.train_review_tree_no_rating, trees.TRAIN_REVIEW_TREE_NO_RATING_SQL),
+    "train_review_tree_with_category": (trees.train_review_tree_with_category, trees.TRAIN_REVIEW_TREE_WITH_CATEGORY_SQL),
+    "train_trees_per_category": (trees.train_trees_per_category, trees.TRAIN_TREES_PER_CATEGORY_SQL),
+    "train_weather_tree": (trees.train_weather_tree, trees.TRAIN_WEATHER_TREE_SQL),
+    "train_weather_tree_declared_order": (trees.train_weather_tree_declared_order, trees.TRAIN_WEATHER_TREE_DECLARED_ORDER_SQL),
+    "grow_tree_one_level": (trees.grow_tree_one_level, trees.GROW_TREE_ONE_LEVEL_SQL),
+    "resume_review_tree_training": (trees.resume_review_tree_training, trees.RESUME_REVIEW_TREE_TRAINING_SQL),
+    "evaluate_review_tree": (trees.evaluate_review_tree, trees.EVALUATE_REVIEW_TREE_SQL),
+    "compare_tree_predictions": (trees.compare_tree_predictions, trees.COMPARE_TREE_PREDICTIONS_SQL),
+    "confusion_matrix_by_category": (trees.confusion_matrix_by_category, trees.CONFUSION_MATRIX_BY_CATEGORY_SQL),
+    "predict_reviews_with_trained_tree": (trees.predict_reviews_with_trained_tree, trees.PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL),
     "tree_summary": (models.tree_summary, models.TREE_SUMMARY_SQL),
     "tree_rules": (models.tree_rules, models.TREE_RULES_SQL),
     "route_rows_to_leaves": (models.route_rows_to_leaves, models.ROUTE_ROWS_TO_LEAVES_SQL),
