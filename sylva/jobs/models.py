@@ -161,3 +161,48 @@ SCORE_WEATHER_WITH_SAVED_TREE_SQL = (
     f"WITH RECURSIVE {_walk_sql(_WEATHER_ROWS, _WEATHER_VALUES, WEATHER_MODELS, 'day_id')} "
     "SELECT day_id, model_id, CASE WHEN at_leaf THEN label END AS prediction FROM routed"
 )
+VALIDATE_TREE_MODEL_SQL = """
+WITH RECURSIVE n AS (SELECT * FROM tree_nodes),
+dom AS (SELECT DISTINCT dataset, attribute, value FROM feature_domains),
+dsize AS (SELECT dataset, attribute, count(*) AS k FROM dom GROUP BY ALL),
+checked AS (
+    SELECT n.model_id, n.node_id, n.parent_id, n.split_attribute,
+           (n.parent_id IS NOT NULL AND par.node_id IS NULL) AS bad_parent,
+           CASE WHEN n.parent_id IS NULL THEN n.depth <> 0
+                ELSE par.node_id IS NULL OR n.depth <> par.depth + 1 END AS bad_depth,
+           ((n.split_attribute IS NULL) = (n.label IS NULL)) AS bad_kind
+    FROM n LEFT JOIN n par ON par.model_id = n.model_id AND par.node_id = n.parent_id
+),
+kids AS (
+    SELECT i.model_id, i.node_id, count(c.branch_value) AS n_children, count(DISTINCT c.branch_value) AS n_distinct,
+           count(d.value) AS n_matching, max(coalesce(ds.k, 0)) AS k
+    FROM (SELECT model_id, node_id, split_attribute, split_part(model_id, '_', 1) AS dataset FROM n
+          WHERE split_attribute IS NOT NULL) i
+    LEFT JOIN n c ON c.model_id = i.model_id AND c.parent_id = i.node_id
+    LEFT JOIN dom d ON d.dataset = i.dataset AND d.attribute = i.split_attribute AND d.value = c.branch_value
+    LEFT JOIN dsize ds ON ds.dataset = i.dataset AND ds.attribute = i.split_attribute
+    GROUP BY ALL
+),
+anc AS (
+    SELECT model_id, node_id, parent_id AS ancestor_id, 1 AS hops FROM n WHERE parent_id IS NOT NULL
+    UNION ALL
+    SELECT a.model_id, a.node_id, p.parent_id, a.hops + 1 FROM anc a
+    JOIN n p ON p.model_id = a.model_id AND p.node_id = a.ancestor_id
+    WHERE p.parent_id IS NOT NULL AND a.hops < (SELECT count(*) FROM n)
+),
+repeats AS (
+    SELECT DISTINCT a.model_id, a.node_id FROM anc a
+    JOIN n x ON x.model_id = a.model_id AND x.node_id = a.ancestor_id
+    JOIN n me ON me.model_id = a.model_id AND me.node_id = a.node_id
+    WHERE x.split_attribute = me.split_attribute
+)
+SELECT c.model_id, count_if(c.parent_id IS NULL) AS n_roots,
+       count_if(c.bad_parent OR c.bad_depth OR c.bad_kind
+                OR coalesce(k.n_children <> k.k OR k.n_distinct <> k.n_children OR k.n_matching <> k.n_children, false)
+                OR r.node_id IS NOT NULL) AS n_faulty,
+       count_if(c.parent_id IS NULL) = 1 AND n_faulty = 0 AS is_valid
+FROM checked c
+LEFT JOIN kids k ON k.model_id = c.model_id AND k.node_id = c.node_id
+LEFT JOIN repeats r ON r.model_id = c.model_id AND r.node_id = c.node_id
+GROUP BY c.model_id
+"""

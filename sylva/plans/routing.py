@@ -167,19 +167,24 @@ def route_saved(
 def ancestors(nodes: DataFrame) -> DataFrame:
     """Every ``(model_id, node_id, ancestor_id, ancestor_depth)``, a node being its own ancestor.
 
-    Built by following parent links once per tree level over the small node
-    table; the number of rows is at most nodes times depth.
+    Built by following parent links over the small node table, one hop per
+    step, until no link is left; the recorded depths only size the first
+    steps, so a table with wrong depths is still walked to its roots, and a
+    cycle of links stops after as many steps as there are nodes.
     """
-    depth = int(nodes.agg(F.max("depth")).first()[0] or 0)
+    stats = nodes.agg(F.max("depth").alias("d"), F.count(F.lit(1)).alias("n")).first()
+    depth, n_nodes = int(stats["d"] or 0), int(stats["n"])
     links = nodes.select("model_id", F.col("node_id").alias("ancestor_id"), F.col("parent_id").alias("_up"))
     frontier = nodes.select("model_id", "node_id", F.col("node_id").alias("ancestor_id"))
     out = frontier
-    for _ in range(depth):
+    hops = 0
+    while hops < n_nodes and (hops < depth or not frontier.isEmpty()):
         frontier = (
             frontier.join(links, ["model_id", "ancestor_id"])
             .where(F.col("_up").isNotNull())
             .select("model_id", "node_id", F.col("_up").alias("ancestor_id"))
         )
         out = out.unionByName(frontier)
+        hops += 1
     info = nodes.select("model_id", F.col("node_id").alias("ancestor_id"), F.col("depth").alias("ancestor_depth"))
     return out.join(info, ["model_id", "ancestor_id"], "left")

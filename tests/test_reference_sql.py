@@ -66,6 +66,7 @@ PAIRS = {
     "predict_reviews_with_trained_tree": (trees.predict_reviews_with_trained_tree, trees.PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL),
     "tree_summary": (models.tree_summary, models.TREE_SUMMARY_SQL),
     "tree_rules": (models.tree_rules, models.TREE_RULES_SQL),
+    "validate_tree_model": (models.validate_tree_model, models.VALIDATE_TREE_MODEL_SQL),
     "route_rows_to_leaves": (models.route_rows_to_leaves, models.ROUTE_ROWS_TO_LEAVES_SQL),
     "leaf_coverage": (models.leaf_coverage, models.LEAF_COVERAGE_SQL),
     "node_statistics": (models.node_statistics, models.NODE_STATISTICS_SQL),

@@ -78,3 +78,33 @@ def test_validate_flags_broken_models(spark, sf001):
     result = {r["model_id"]: r for r in Tr.validate_tree_model(broken, read_domains(spark, sf001)).collect()}
     assert result["reviews_demo_a"]["is_valid"] is False
     assert result["weather_demo"]["is_valid"] is True
+
+
+def test_validation_matches_sql_on_broken_models(spark):
+    import duckdb
+
+    from sylva.sources.tables import DOMAIN_SCHEMA, TREE_NODE_SCHEMA
+    from tests.compare import rows_of_duckdb, rows_of_spark
+
+    # Made-up models, each with one kind of fault (and one clean model).
+    nodes = [
+        ("ok_a", 1, None, 0, None, "x", None, 5), ("ok_a", 2, 1, 1, "p", None, "Yes", 3), ("ok_a", 3, 1, 1, "q", None, "No", 2),
+        ("ok_b", 10, None, 0, None, "x", None, 5), ("ok_b", 11, 10, 2, "p", None, "Yes", 3), ("ok_b", 12, 10, 1, "q", None, "No", 2),
+        ("ok_c", 20, None, 0, None, "x", None, 5), ("ok_c", 21, 20, 1, "p", None, None, 3), ("ok_c", 22, 20, 1, "q", "x", "No", 2),
+        ("ok_d", 30, None, 0, None, "x", None, 5), ("ok_d", 31, 30, 1, "p", None, "Yes", 3), ("ok_d", 32, 30, 1, "p", None, "No", 2),
+        ("ok_e", 40, None, 0, None, "x", None, 5), ("ok_e", 41, 40, 1, "p", "x", None, 3), ("ok_e", 42, 40, 1, "q", None, "No", 2),
+        ("ok_e", 43, 41, 2, "p", None, "No", 1), ("ok_e", 44, 41, 2, "q", None, "No", 1),
+        ("ok_f", 50, None, 0, None, None, "Yes", 5), ("ok_f", 51, None, 0, None, None, "No", 1), ("ok_f", 52, 99, 1, "p", None, "No", 1),
+        ("ok_g", 60, None, 0, None, "x", None, 5), ("ok_g", 61, 60, 1, "p", None, "Yes", 3), ("ok_g", 62, 60, 1, "z", None, "No", 2),
+    ]
+    domains = [("ok", "x", 0, "p"), ("ok", "x", 1, "q")]
+    n_df = spark.createDataFrame(nodes, TREE_NODE_SCHEMA)
+    d_df = spark.createDataFrame(domains, DOMAIN_SCHEMA)
+    got = rows_of_spark(Tr.validate_tree_model(n_df, d_df))
+    con = duckdb.connect()
+    con.register("tree_nodes", n_df.toPandas())
+    con.register("feature_domains", d_df.toPandas())
+    want = rows_of_duckdb(con, M.VALIDATE_TREE_MODEL_SQL)
+    assert got == want
+    valid = {r[0]: r[3] for r in got}
+    assert valid == {"ok_a": True, "ok_b": False, "ok_c": False, "ok_d": False, "ok_e": False, "ok_f": False, "ok_g": False}
