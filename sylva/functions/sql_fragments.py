@@ -128,6 +128,7 @@ def id3_sql(
     declared_order: bool = False,
     default_label: str = "NULL",
     levels: int | None = None,
+    min_rows: int = 2,
 ) -> str:
     """The ID3 node table as SQL: one block of CTEs per tree level, unrolled.
 
@@ -189,7 +190,7 @@ def id3_sql(
                 f"b{L} AS MATERIALIZED (SELECT {g}path, arg_max(attribute, (round(gain, 9), -position)) AS best "
                 f"FROM g{L} GROUP BY ALL)"
             )
-        leaf = f"(coalesce(s.n, 0) < 2 OR ({all_used}) OR s.k = 1 OR b.best IS NULL)"
+        leaf = f"(coalesce(s.n, 0) < {min_rows} OR ({all_used}) OR s.k = 1 OR b.best IS NULL)"
         ctes.append(
             f"d{L} AS MATERIALIZED (SELECT {''.join('n.' + group + ', ' if group else '')}n.path, n.parent_path, n.depth, n.branch_value, n.used, "
             f"CASE WHEN NOT {leaf} THEN b.best END AS split_attribute, "

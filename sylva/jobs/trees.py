@@ -47,6 +47,7 @@ def _review_tree(
     rows: DataFrame | None = None,
     max_levels: int | None = None,
     progress_dir: str | None = None,
+    min_rows: int = 2,
 ) -> DataFrame | None:
     keep = list(group_cols) + [a for a in attributes if a not in Fe.REVIEW_ATTRIBUTES]
     if rows is None:
@@ -62,6 +63,7 @@ def _review_tree(
         criterion=criterion,
         group_cols=group_cols,
         default_label=REVIEW_DEFAULT_LABEL,
+        min_rows=min_rows,
     )
     return fit_id3(train, spec, output or job_dir(spark, name), progress_dir, max_levels)
 
@@ -71,6 +73,16 @@ def train_review_tree(spark: SparkSession, data_dir: str, output: str | None = N
     return _review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, output, seed)
 
 
+MIN_ROWS_TO_SPLIT = 50
+
+
+def train_review_tree_min_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_rows: int = MIN_ROWS_TO_SPLIT
+) -> DataFrame:
+    """The main tree with a larger minimum node size: nodes under ``min_rows`` rows become leaves."""
+    return _review_tree(spark, data_dir, "review_tree_min_rows", Fe.REVIEW_ATTRIBUTES, GAIN, output, min_rows=min_rows)
+
+
 def train_review_tree_declared_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Same job, but every node splits on its first unused attribute."""
     return _review_tree(spark, data_dir, "review_tree_declared", Fe.REVIEW_ATTRIBUTES, DECLARED_ORDER, output)
@@ -210,6 +222,9 @@ _REVIEW_DOMAINS = "SELECT attribute, value FROM feature_domains WHERE dataset =
 _CATEGORY_DOMAINS = f"{_REVIEW_DOMAINS} UNION ALL SELECT DISTINCT 'product_category', product_category FROM ({_TRAIN})"
 
 TRAIN_REVIEW_TREE_SQL = Q.id3_sql(_TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, default_label="'false'")
+TRAIN_REVIEW_TREE_MIN_ROWS_SQL = Q.id3_sql(
+    _TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, default_label="'false'", min_rows=MIN_ROWS_TO_SPLIT
+)
 TRAIN_REVIEW_TREE_DECLARED_ORDER_SQL = Q.id3_sql(
     _TRAIN, Fe.REVIEW_ATTRIBUTES, "target", _REVIEW_DOMAINS, declared_order=True, default_label="'false'"
 )

@@ -53,6 +53,7 @@ PAIRS = {
     "unseen_value_report": (weather.unseen_value_report, weather.UNSEEN_VALUE_REPORT_SQL),
     "train_review_tree": (trees.train_review_tree, trees.TRAIN_REVIEW_TREE_SQL),
     "train_review_tree_declared_order": (trees.train_review_tree_declared_order, trees.TRAIN_REVIEW_TREE_DECLARED_ORDER_SQL),
+    "train_review_tree_min_rows": (trees.train_review_tree_min_rows, trees.TRAIN_REVIEW_TREE_MIN_ROWS_SQL),
     "train_review_tree_no_rating": (trees.train_review_tree_no_rating, trees.TRAIN_REVIEW_TREE_NO_RATING_SQL),
     "train_review_tree_with_category": (trees.train_review_tree_with_category, trees.TRAIN_REVIEW_TREE_WITH_CATEGORY_SQL),
     "train_trees_per_category": (trees.train_trees_per_category, trees.TRAIN_TREES_PER_CATEGORY_SQL),
