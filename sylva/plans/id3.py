@@ -93,7 +93,8 @@ class Id3Trainer:
     reached level ``k``), ``nodes/level=0`` (the roots) and
     ``decisions/level=k`` (decided nodes of level ``k``). Level ``k`` is
     complete once ``rows/level=k+1`` is committed, or once its decisions are
-    committed and hold no internal node.
+    committed and hold no internal node. The last level, whose nodes have no
+    attribute left, is decided together with the level above it.
     """
 
     def __init__(self, spark: SparkSession, spec: Id3Spec, progress_dir: str):
@@ -131,6 +132,8 @@ class Id3Trainer:
         level = 0
         while self._has("rows", level + 1):
             level += 1
+        if self._has("decisions", level + 1) and self._finished_at(level + 1):
+            return level + 2, True
         if self._has("decisions", level) and self._finished_at(level):
             return level + 1, True
         return level, False
@@ -265,8 +268,13 @@ class Id3Trainer:
         best = scored.groupBy(*keys).agg(F.max_by("attribute", rank).alias("best"))
         return stats.join(best.hint("merge"), keys, "left").select(*keys, "n", "n_classes", "majority", "best")
 
-    def _decide(self, level: int) -> bool:
-        """Decide every node of ``level``; True when no node of it splits."""
+    def _decide(self, level: int, last_too: bool = True) -> int:
+        """Decide every node of ``level``; return the number of levels decided, 0 when none splits.
+
+        When the children have no attribute left they are all leaves, so with
+        ``last_too`` they are decided right away from the rows routed to them
+        (2 is returned) instead of in a round of their own.
+        """
         s = self.spec
         keys = self.keys
         cells = self._cells(self._read("rows", level))
@@ -295,7 +303,7 @@ class Id3Trainer:
         self._write(decisions, "decisions", level)
         cells.unpersist()
         if watch.get["n_internal"] == 0:
-            return True
+            return 0
 
         internal = self._read("decisions", level).where(F.col("split_attribute").isNotNull())
         moved = (
@@ -314,8 +322,34 @@ class Id3Trainer:
                 WEIGHT,
             )
         )
+        if last_too and level + 1 == len(self.attrs):
+            self._decide_last(level + 1, moved)
+            return 2
         self._write(moved, "rows", level + 1)
-        return False
+        return 1
+
+    def _decide_last(self, level: int, rows: DataFrame) -> None:
+        """Decide ``level`` whose nodes have no attribute left: each is a leaf with its majority label."""
+        s = self.spec
+        keys = self.keys
+        counts = rows.groupBy(*keys, s.target).agg(F.sum(WEIGHT).alias(WEIGHT))
+        stats = counts.groupBy(*keys).agg(
+            F.sum(WEIGHT).alias("n"), F.min_by(s.target, F.struct(-F.col(WEIGHT), F.col(s.target))).alias("majority")
+        )
+        n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+        label = F.when(n == 0, F.lit(s.default_label).cast("string")).otherwise(F.col("majority").cast("string"))
+        leaves = self._nodes(level).join(stats, keys, "left").select(
+            *self.groups,
+            "path",
+            "parent_path",
+            F.col("depth").cast("int").alias("depth"),
+            "branch_value",
+            F.lit(None).cast("string").alias("split_attribute"),
+            label.alias("label"),
+            n.alias(WEIGHT),
+            "used",
+        )
+        self._write(leaves, "decisions", level)
 
     # -- driver loop -------------------------------------------------------
     def run(self, data: DataFrame, max_levels: int | None = None) -> bool:
@@ -331,11 +365,14 @@ class Id3Trainer:
             self._start(data)
         grown = 0
         while max_levels is None or grown < max_levels:
-            done = self._decide(level)
-            level += 1
-            grown += 1
+            decided = self._decide(level, last_too=max_levels is None or grown + 2 <= max_levels)
+            if decided == 0:
+                self.levels = level + 1
+                return True
+            level += decided
+            grown += decided
             self.levels = level
-            if done:
+            if decided == 2:
                 return True
         return False
 
