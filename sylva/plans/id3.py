@@ -43,8 +43,9 @@ NODE_COLUMNS = ["path", "parent_path", "depth", "branch_value", "split_attribute
 
 GAIN = "gain"
 DECLARED_ORDER = "declared_order"
-# Pseudo-attribute under which every row is counted once, for class counts.
-NODE_ATTRIBUTE = "\u0000node"
+# Pseudo-attribute (position -1) under which every row is counted once, for
+# class counts; it is told apart by its position, never by its name.
+NODE_ATTRIBUTE = "(node)"
 
 
 def q(name: str) -> Column:
@@ -79,6 +80,16 @@ class Id3Spec:
             raise ValueError("attributes repeat")
 
 
+def _sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_ident(name: str) -> str:
+    """``name`` as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _case(key: Column, mapping: Sequence[tuple[str, Column]]) -> Column:
     out = None
     for k, v in mapping:
@@ -166,10 +177,14 @@ class Id3Trainer:
 
     # -- one level ---------------------------------------------------------
     def _bit(self, attribute: Column) -> Column:
-        return _case(attribute, [(a, F.lit(1 << i).cast("long")) for i, a in enumerate(self.attrs)])
+        """The mask bit of the attribute named in column ``split_attribute``."""
+        whens = " ".join(f"WHEN {_sql_string(a)} THEN CAST({1 << i} AS BIGINT)" for i, a in enumerate(self.attrs))
+        return F.expr(f"CASE split_attribute {whens} END")
 
     def _value_of(self, attribute: Column) -> Column:
-        return _case(attribute, [(a, q(a)) for a in self.attrs])
+        """The row's value of the attribute named in column ``split_attribute``."""
+        whens = " ".join(f"WHEN {_sql_string(a)} THEN {_sql_ident(a)}" for a in self.attrs)
+        return F.expr(f"CASE split_attribute {whens} END")
 
     def _domains(self) -> DataFrame:
         """Declared values per attribute, deduplicated once per run and kept with the progress."""
@@ -196,11 +211,8 @@ class Id3Trainer:
         )
 
     def _first_unused(self) -> Column:
-        out = None
-        for i, a in enumerate(self.attrs):
-            free = F.col("used").bitwiseAND(F.lit(1 << i)) == 0
-            out = F.when(free, F.lit(a)) if out is None else out.when(free, F.lit(a))
-        return out
+        whens = " ".join(f"WHEN used & {1 << i} = 0 THEN {_sql_string(a)}" for i, a in enumerate(self.attrs))
+        return F.expr(f"CASE {whens} END")
 
     def _cells(self, rows: DataFrame) -> DataFrame:
         """Weights per ``(node, attribute, value, class)`` for the attributes still free at each node.
@@ -214,15 +226,12 @@ class Id3Trainer:
         later aggregate, window and join of the level runs without a shuffle.
         """
         s = self.spec
-        node_entry = F.struct(
-            F.lit(NODE_ATTRIBUTE).alias("attribute"), F.lit(-1).alias("position"), F.lit("").alias("value")
-        )
-        entries = [
-            F.struct(F.lit(a).alias("attribute"), F.lit(i).alias("position"), q(a).cast("string").alias("value"))
+        entries = [f"named_struct('attribute', {_sql_string(NODE_ATTRIBUTE)}, 'position', -1, 'value', '')"] + [
+            f"named_struct('attribute', {_sql_string(a)}, 'position', {i}, 'value', CAST({_sql_ident(a)} AS STRING))"
             for i, a in enumerate(self.attrs)
         ]
-        long = rows.select(*self.keys, "used", s.target, WEIGHT, F.inline(F.array(node_entry, *entries)))
-        free = (F.col("position") < 0) | (F.col("used").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), position)")) == 0)
+        long = rows.select(*self.keys, "used", s.target, WEIGHT, F.expr(f"inline(array({', '.join(entries)}))"))
+        free = F.expr("position < 0 OR used & shiftleft(CAST(1 AS BIGINT), position) = 0")
         cells = long.where(free).groupBy(*self.keys, "used", "attribute", "position", "value", s.target).agg(
             F.sum(WEIGHT).alias("n_vc")
         )
