@@ -90,13 +90,6 @@ def _sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _case(key: Column, mapping: Sequence[tuple[str, Column]]) -> Column:
-    out = None
-    for k, v in mapping:
-        out = (F.when(key == F.lit(k), v)) if out is None else out.when(key == F.lit(k), v)
-    return out if out is not None else F.lit(None)
-
-
 class Id3Trainer:
     """Grows ID3 trees for one ``Id3Spec``, with progress kept in ``progress_dir``.
 

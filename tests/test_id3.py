@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sylva.jobs import reviews as R
 from sylva.jobs import trees as T
-from sylva.plans.id3 import DECLARED_ORDER, Id3Spec, fit_id3, grow_levels
+from sylva.plans.id3 import DECLARED_ORDER, Id3Spec, fit_id3
 from sylva.sources.tables import read_domains, read_weather
 from tests.brute_id3 import id3, spark_text
 

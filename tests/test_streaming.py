@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sylva.sources.tables import LINE_SCHEMA, REVIEW_SCHEMA
 from sylva.streaming import reviews as S
