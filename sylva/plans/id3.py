@@ -33,13 +33,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from sylva.functions.entropy import entropy_from_sums, xlog2x
 from sylva.operators.stats import WEIGHT
-from sylva.sources.storage import committed, read_parquet, write_parquet
+from sylva.sources.storage import committed, exists, read_parquet, write_parquet
 
 NODE_COLUMNS = ["path", "parent_path", "depth", "branch_value", "split_attribute", "label", WEIGHT]
+# Names the trainer uses for its own columns while growing a tree.
+RESERVED_COLUMNS = {*NODE_COLUMNS, "used", "kind", "value", "n", "best"}
 
 GAIN = "gain"
 DECLARED_ORDER = "declared_order"
@@ -78,6 +80,9 @@ class Id3Spec:
             raise ValueError("at most 62 attributes")
         if len(set(self.attributes)) != len(self.attributes):
             raise ValueError("attributes repeat")
+        clash = {*self.attributes, self.target, *self.group_cols} & RESERVED_COLUMNS
+        if clash:
+            raise ValueError(f"attribute, target or group names clash with node-table columns: {sorted(clash)}")
 
 
 def _sql_string(text: str) -> str:
@@ -93,12 +98,18 @@ def _sql_ident(name: str) -> str:
 class Id3Trainer:
     """Grows ID3 trees for one ``Id3Spec``, with progress kept in ``progress_dir``.
 
-    Layout of the progress folder: ``rows/level=k`` (weighted rows that
-    reached level ``k``), ``nodes/level=0`` (the roots) and
-    ``decisions/level=k`` (decided nodes of level ``k``). Level ``k`` is
-    complete once ``rows/level=k+1`` is committed, or once its decisions are
-    committed and hold no internal node. The last level, whose nodes have no
-    attribute left, is decided together with the level above it.
+    Layout of the progress folder:
+
+    * ``rows0`` -- the compressed weighted rows, all at the roots;
+    * ``roots`` -- the root nodes (one per group);
+    * ``domains`` -- the declared values, deduplicated;
+    * ``level=k`` -- one write per level, partitioned by ``kind``:
+      ``decisions`` (the decided nodes of level ``k``), ``rows`` (the rows
+      routed to level ``k + 1``) and, when level ``k + 1`` has no attribute
+      left, ``leaves`` (its nodes, all leaves, decided at once).
+
+    Level ``k`` is complete once ``level=k`` is committed, so a restarted run
+    continues at the first level without a commit marker.
     """
 
     def __init__(self, spark: SparkSession, spec: Id3Spec, progress_dir: str):
@@ -110,37 +121,87 @@ class Id3Trainer:
         self.attrs = list(spec.attributes)
         self.full_mask = (1 << len(self.attrs)) - 1
         self.schemas: dict[str, StructType] = {}
+        self.levels = 0
 
     # -- storage -----------------------------------------------------------
-    def _path(self, kind: str, level: int) -> str:
-        return f"{self.dir}/{kind}/level={level}"
+    def _level_dir(self, level: int) -> str:
+        return f"{self.dir}/level={level}"
+
+    def _part(self, level: int, kind: str) -> str:
+        return f"{self._level_dir(level)}/kind={kind}"
+
+    def _rows_schema(self) -> StructType:
+        if "rows" not in self.schemas:
+            self.schemas["rows"] = self.spark.read.parquet(f"{self.dir}/rows0").schema
+        return self.schemas["rows"]
+
+    def _decision_schema(self) -> StructType:
+        if "decisions" not in self.schemas:
+            by_name = {f.name: f for f in self._rows_schema().fields}
+            self.schemas["decisions"] = StructType(
+                [by_name[g] for g in self.groups]
+                + [
+                    StructField("path", StringType()),
+                    StructField("parent_path", StringType()),
+                    StructField("depth", IntegerType()),
+                    StructField("branch_value", StringType()),
+                    StructField("split_attribute", StringType()),
+                    StructField("label", StringType()),
+                    StructField(WEIGHT, LongType()),
+                    StructField("used", LongType()),
+                ]
+            )
+        return self.schemas["decisions"]
+
+    def _read_part(self, level: int, kind: str) -> DataFrame:
+        """One kind of a level's output; empty when the level wrote no row of that kind."""
+        schema = self._rows_schema() if kind == "rows" else self._decision_schema()
+        path = self._part(level, kind)
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return read_parquet(self.spark, path, schema)
 
-    def _write(self, df: DataFrame, kind: str, level: int) -> None:
-        self.schemas[kind] = write_parquet(df, self._path(kind, level))
+    def _rows(self, level: int) -> DataFrame:
+        if level == 0:
+            return read_parquet(self.spark, f"{self.dir}/rows0", self._rows_schema())
+        return self._read_part(level - 1, "rows")
 
-    def _read(self, kind: str, level: int) -> DataFrame:
-        return read_parquet(self.spark, self._path(kind, level), self.schemas.get(kind))
+    def _decisions(self, level: int) -> DataFrame:
+        return self._read_part(level, "decisions")
 
-    def _has(self, kind: str, level: int) -> bool:
-        return committed(self.spark, self._path(kind, level))
+    def _write_level(self, level: int, parts: dict[str, DataFrame]) -> None:
+        """Write every kind of a level's output in one job."""
+        out = None
+        for kind, df in parts.items():
+            tagged = df.withColumn("kind", F.lit(kind))
+            out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+        out.write.mode("overwrite").partitionBy("kind").parquet(self._level_dir(level))
 
     def _finished_at(self, level: int) -> bool:
         """True when level ``level`` is decided and has no internal node."""
-        decided = self._read("decisions", level)
-        return decided.where(F.col("split_attribute").isNotNull()).isEmpty()
+        return self._decisions(level).where(F.col("split_attribute").isNotNull()).isEmpty()
 
-    def resume_point(self) -> tuple[int, bool]:
-        """(first level to decide, whether training is already finished)."""
-        if not (self._has("rows", 0) and self._has("nodes", 0)):
-            return 0, False
+    def _written_levels(self) -> int:
         level = 0
-        while self._has("rows", level + 1):
+        while committed(self.spark, self._level_dir(level)):
             level += 1
-        if self._has("decisions", level + 1) and self._finished_at(level + 1):
-            return level + 2, True
-        if self._has("decisions", level) and self._finished_at(level):
-            return level + 1, True
-        return level, False
+        return level
+
+    def resume_point(self) -> tuple[int, bool]:
+        """(first level to decide, whether training is already finished); sets ``levels``."""
+        if not (committed(self.spark, f"{self.dir}/rows0") and committed(self.spark, f"{self.dir}/roots")):
+            return 0, False
+        written = self._written_levels()
+        self.levels = written
+        if written == 0:
+            return 0, False
+        last = written - 1
+        if exists(self.spark, self._part(last, "leaves")):
+            self.levels = written + 1
+            return written + 1, True
+        if self._finished_at(last):
+            return written, True
+        return written, False
 
     # -- level 0 -----------------------------------------------------------
     def _start(self, data: DataFrame) -> None:
@@ -154,7 +215,7 @@ class Id3Trainer:
         level0 = compressed.select(
             *self.groups, F.lit("").alias("path"), F.lit(0).cast("long").alias("used"), *self.attrs, s.target, WEIGHT
         )
-        self._write(level0, "rows", 0)
+        self.schemas["rows"] = write_parquet(level0, f"{self.dir}/rows0")
         root = [
             F.lit("").alias("path"),
             F.lit(None).cast("string").alias("parent_path"),
@@ -163,21 +224,21 @@ class Id3Trainer:
             F.lit(0).cast("long").alias("used"),
         ]
         if self.groups:
-            nodes = self._read("rows", 0).select(*self.groups).distinct().select(*self.groups, *root)
+            nodes = self._rows(0).select(*self.groups).distinct().select(*self.groups, *root)
         else:
             nodes = self.spark.range(1).select(*root)
-        self._write(nodes, "nodes", 0)
+        self.schemas["roots"] = write_parquet(nodes, f"{self.dir}/roots")
 
     # -- one level ---------------------------------------------------------
     def _bit(self, attribute: Column) -> Column:
         """The mask bit of the attribute named in column ``split_attribute``."""
         whens = " ".join(f"WHEN {_sql_string(a)} THEN CAST({1 << i} AS BIGINT)" for i, a in enumerate(self.attrs))
-        return F.expr(f"CASE split_attribute {whens} END")
+        return F.expr(f"CASE split_attribute {whens} END") if self.attrs else F.lit(None).cast("long")
 
     def _value_of(self, attribute: Column) -> Column:
         """The row's value of the attribute named in column ``split_attribute``."""
         whens = " ".join(f"WHEN {_sql_string(a)} THEN {_sql_ident(a)}" for a in self.attrs)
-        return F.expr(f"CASE split_attribute {whens} END")
+        return F.expr(f"CASE split_attribute {whens} END") if self.attrs else F.lit(None).cast("string")
 
     def _domains(self) -> DataFrame:
         """Declared values per attribute, deduplicated once per run and kept with the progress."""
@@ -189,11 +250,8 @@ class Id3Trainer:
             self.schemas["domains"] = write_parquet(declared, path)
         return read_parquet(self.spark, path, self.schemas.get("domains"))
 
-    def _nodes(self, level: int) -> DataFrame:
-        """The nodes of ``level``: the roots, or one child per declared value of each split."""
-        if level == 0:
-            return self._read("nodes", 0)
-        internal = self._read("decisions", level - 1).where(F.col("split_attribute").isNotNull())
+    def _children(self, internal: DataFrame, level: int) -> DataFrame:
+        """One node of ``level`` per declared value of each split node's attribute."""
         return internal.join(self._domains(), "split_attribute").select(
             *self.groups,
             F.concat(F.col("path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.col("value")).alias("path"),
@@ -203,9 +261,16 @@ class Id3Trainer:
             F.col("used").bitwiseOR(self._bit(F.col("split_attribute"))).alias("used"),
         )
 
+    def _nodes(self, level: int) -> DataFrame:
+        """The nodes of ``level``: the roots, or the children of the level above."""
+        if level == 0:
+            return read_parquet(self.spark, f"{self.dir}/roots", self.schemas.get("roots"))
+        internal = self._decisions(level - 1).where(F.col("split_attribute").isNotNull())
+        return self._children(internal, level)
+
     def _first_unused(self) -> Column:
         whens = " ".join(f"WHEN used & {1 << i} = 0 THEN {_sql_string(a)}" for i, a in enumerate(self.attrs))
-        return F.expr(f"CASE {whens} END")
+        return F.expr(f"CASE {whens} END") if self.attrs else F.lit(None).cast("string")
 
     def _cells(self, rows: DataFrame) -> DataFrame:
         """Weights per ``(node, attribute, value, class)`` for the attributes still free at each node.
@@ -270,50 +335,26 @@ class Id3Trainer:
         best = scored.groupBy(*keys).agg(F.max_by("attribute", rank).alias("best"))
         return stats.join(best.hint("merge"), keys, "left").select(*keys, "n", "n_classes", "majority", "best")
 
-    def _decide(self, level: int, last_too: bool = True) -> int:
-        """Decide every node of ``level``; return the number of levels decided, 0 when none splits.
-
-        When the children have no attribute left they are all leaves, so with
-        ``last_too`` they are decided right away from the rows routed to them
-        (2 is returned) instead of in a round of their own.
-        """
-        s = self.spec
-        keys = self.keys
-        cells = self._cells(self._read("rows", level))
-        stats = self._node_stats(cells)
-        n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-        is_leaf = (
-            (n < s.min_rows) | (F.col("used") == self.full_mask) | (F.col("n_classes") == 1) | F.col("best").isNull()
-        )
-        default = F.lit(s.default_label).cast("string")
-        label = F.when(is_leaf, F.when(n == 0, default).otherwise(F.col("majority").cast("string")))
-        decisions = self._nodes(level).join(stats, keys, "left").select(
+    def _decision_columns(self, is_leaf: Column, split: Column, label: Column, n: Column) -> list[Column]:
+        return [
             *self.groups,
             "path",
             "parent_path",
             F.col("depth").cast("int").alias("depth"),
             "branch_value",
-            F.when(~is_leaf, F.col("best")).alias("split_attribute"),
-            label.alias("label"),
+            F.when(~is_leaf, split).alias("split_attribute"),
+            F.when(is_leaf, label).alias("label"),
             n.alias(WEIGHT),
             "used",
-        )
-        # The number of splitting nodes is observed while the decisions are
-        # written, so deciding whether to go on costs no extra job.
-        watch = Observation(f"level-{level}")
-        decisions = decisions.observe(watch, F.count_if(F.col("split_attribute").isNotNull()).alias("n_internal"))
-        self._write(decisions, "decisions", level)
-        cells.unpersist()
-        if watch.get["n_internal"] == 0:
-            return 0
+        ]
 
-        internal = self._read("decisions", level).where(F.col("split_attribute").isNotNull())
-        moved = (
-            self._read("rows", level)
-            .drop("used")
-            .join(internal.select(*keys, "split_attribute", "used"), keys)
+    def _route(self, rows: DataFrame, internal: DataFrame) -> DataFrame:
+        """Move rows of split nodes to the child their value names; NULL or undeclared values stay."""
+        s = self.spec
+        return (
+            rows.drop("used")
+            .join(internal.select(*self.keys, "split_attribute", "used"), self.keys)
             .withColumn("value", self._value_of(F.col("split_attribute")))
-            # Rows whose value is NULL or undeclared stay at the node.
             .join(self._domains(), ["split_attribute", "value"], "left_semi")
             .select(
                 *self.groups,
@@ -324,34 +365,55 @@ class Id3Trainer:
                 WEIGHT,
             )
         )
-        if last_too and level + 1 == len(self.attrs):
-            self._decide_last(level + 1, moved)
-            return 2
-        self._write(moved, "rows", level + 1)
-        return 1
-
-    def _decide_last(self, level: int, rows: DataFrame) -> None:
-        """Decide ``level`` whose nodes have no attribute left: each is a leaf with its majority label."""
+
+    def _leaves(self, children: DataFrame, rows: DataFrame) -> DataFrame:
+        """Decide nodes with no attribute left: each is a leaf with its majority label."""
         s = self.spec
-        keys = self.keys
-        counts = rows.groupBy(*keys, s.target).agg(F.sum(WEIGHT).alias(WEIGHT))
-        stats = counts.groupBy(*keys).agg(
+        counts = rows.groupBy(*self.keys, s.target).agg(F.sum(WEIGHT).alias(WEIGHT))
+        stats = counts.groupBy(*self.keys).agg(
             F.sum(WEIGHT).alias("n"), F.min_by(s.target, F.struct(-F.col(WEIGHT), F.col(s.target))).alias("majority")
         )
         n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         label = F.when(n == 0, F.lit(s.default_label).cast("string")).otherwise(F.col("majority").cast("string"))
-        leaves = self._nodes(level).join(stats, keys, "left").select(
-            *self.groups,
-            "path",
-            "parent_path",
-            F.col("depth").cast("int").alias("depth"),
-            "branch_value",
-            F.lit(None).cast("string").alias("split_attribute"),
-            label.alias("label"),
-            n.alias(WEIGHT),
-            "used",
+        return children.join(stats, self.keys, "left").select(
+            *self._decision_columns(F.lit(True), F.lit(None).cast("string"), label, n)
         )
-        self._write(leaves, "decisions", level)
+
+    def _decide(self, level: int, last_too: bool = True) -> int:
+        """Decide every node of ``level`` in one job; return the levels decided, 0 when none splits.
+
+        The same job writes the rows routed to the next level, or, when the
+        next level has no attribute left and ``last_too`` holds, that level's
+        nodes, which are all leaves (then 2 is returned).
+        """
+        s = self.spec
+        rows = self._rows(level)
+        cells = self._cells(rows)
+        stats = self._node_stats(cells)
+        n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+        is_leaf = (
+            (n < s.min_rows) | (F.col("used") == self.full_mask) | (F.col("n_classes") == 1) | F.col("best").isNull()
+        )
+        label = F.when(n == 0, F.lit(s.default_label).cast("string")).otherwise(F.col("majority").cast("string"))
+        decided = self._nodes(level).join(stats, self.keys, "left").select(
+            *self._decision_columns(is_leaf, F.col("best"), label, n)
+        )
+        internal = decided.where(F.col("split_attribute").isNotNull())
+        moved = self._route(rows, internal)
+        # The number of splitting nodes is observed while the level is
+        # written, so deciding whether to go on costs no extra job.
+        watch = Observation(f"level-{level}")
+        parts = {"decisions": decided.observe(watch, F.count_if(F.col("split_attribute").isNotNull()).alias("n_internal"))}
+        last = last_too and level + 1 == len(self.attrs)
+        if last:
+            parts["leaves"] = self._leaves(self._children(internal, level + 1), moved)
+        else:
+            parts["rows"] = moved
+        self._write_level(level, parts)
+        cells.unpersist()
+        if watch.get["n_internal"] == 0:
+            return 0
+        return 2 if last else 1
 
     # -- driver loop -------------------------------------------------------
     def run(self, data: DataFrame, max_levels: int | None = None) -> bool:
@@ -360,10 +422,9 @@ class Id3Trainer:
         Afterwards ``levels`` is the number of decided levels.
         """
         level, finished = self.resume_point()
-        self.levels = level
         if finished:
             return True
-        if level == 0 and not self._has("nodes", 0):
+        if level == 0:
             self._start(data)
         grown = 0
         while max_levels is None or grown < max_levels:
@@ -380,7 +441,11 @@ class Id3Trainer:
 
     def node_table(self) -> DataFrame:
         """All decided nodes of all levels, as the node table."""
-        parts = [self._read("decisions", i) for i in range(self.levels)]
+        parts = []
+        for level in range(self._written_levels()):
+            parts.append(self._decisions(level))
+            if exists(self.spark, self._part(level, "leaves")):
+                parts.append(self._read_part(level, "leaves"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
