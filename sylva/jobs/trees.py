@@ -16,6 +16,7 @@ from sylva.functions import sql_fragments as Q
 from sylva.operators import current as C
 from sylva.operators import features as Fe
 from sylva.operators.stats import WEIGHT
+from sylva.plans.depth_cut import accuracy_by_depth
 from sylva.plans.id3 import DECLARED_ORDER, GAIN, Id3Spec, fit_id3, grow_levels
 from sylva.plans.routing import predict_by_path
 from sylva.session import job_dir
@@ -183,6 +184,18 @@ def confusion_matrix_by_category(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split accuracy of the main tree cut at every depth.
+
+    At each cut, internal nodes of that depth answer with their training
+    majority; the table shows how much each extra level adds on held-out
+    reviews, and where it starts to overfit.
+    """
+    train = review_training_rows(spark, data_dir, only="train")
+    tree = train_review_tree(spark, data_dir)
+    return accuracy_by_depth(train, _test_rows(spark, data_dir), tree, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET)
+
+
 # -- weather -------------------------------------------------------------------
 
 def _weather_tree(spark: SparkSession, data_dir: str, criterion: str, output: str | None) -> DataFrame:
@@ -276,3 +289,39 @@ PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL = (
     f"{_routed(TRAIN_REVIEW_TREE_SQL, 'a', rows='all_rows')} "
     f"SELECT t.review_id, t.split, t.target, {_PREDICT} AS prediction FROM routed_a r JOIN all_rows t USING (review_id)"
 )
+
+# Every test review judged at every cut depth: above its stop node by the
+# training majority of the node it passes at that depth, else by its stop node.
+TREE_ACCURACY_BY_DEPTH_SQL = f"""
+WITH RECURSIVE train_rows AS MATERIALIZED (SELECT * FROM ({_TRAIN}) WHERE target IS NOT NULL),
+test_rows AS MATERIALIZED (SELECT * FROM ({_TEST}) WHERE target IS NOT NULL),
+{_routed(TRAIN_REVIEW_TREE_SQL, 'tr', rows='train_rows')},
+{_routed(TRAIN_REVIEW_TREE_SQL, 'te', rows='test_rows')},
+majority AS (
+    SELECT path, CAST(target AS VARCHAR) AS majority FROM (
+        SELECT w.path, t.target, count(*) AS n FROM walk_tr w JOIN train_rows t USING (review_id) GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY n DESC, CAST(target AS VARCHAR)) = 1),
+stop_te AS (
+    SELECT r.review_id, r.path, r.at_leaf, r.label, w.depth AS stop_depth
+    FROM routed_te r JOIN walk_te w USING (review_id, path)),
+cuts AS (SELECT DISTINCT depth FROM tree_te),
+judged AS (
+    SELECT c.depth,
+           CASE WHEN c.depth < s.stop_depth THEN m.majority = CAST(t.target AS VARCHAR)
+                ELSE coalesce(s.at_leaf AND s.label = CAST(t.target AS VARCHAR), false) END AS correct,
+           c.depth < s.stop_depth OR s.at_leaf AS scored
+    FROM cuts c CROSS JOIN stop_te s JOIN test_rows t USING (review_id)
+    LEFT JOIN walk_te w ON w.review_id = s.review_id AND w.depth = c.depth
+    LEFT JOIN majority m ON m.path = w.path),
+per_cut AS (
+    SELECT depth, count(*) AS n_rows, count(*) FILTER (WHERE scored) AS n_scored,
+           count(*) FILTER (WHERE correct) AS n_correct
+    FROM judged GROUP BY depth),
+leaves AS (
+    SELECT c.depth, count(*) FILTER (WHERE (t.split_attribute IS NULL AND t.depth <= c.depth)
+                                        OR (t.split_attribute IS NOT NULL AND t.depth = c.depth)) AS n_leaves
+    FROM cuts c CROSS JOIN tree_te t GROUP BY c.depth)
+SELECT l.depth, l.n_leaves, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_scored, 0) AS n_scored,
+       coalesce(p.n_correct, 0) AS n_correct, CASE WHEN p.n_rows > 0 THEN p.n_correct / p.n_rows END AS accuracy
+FROM leaves l LEFT JOIN per_cut p USING (depth)
+"""
