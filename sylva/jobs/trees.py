@@ -191,9 +191,12 @@ def tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     majority; the table shows how much each extra level adds on held-out
     reviews, and where it starts to overfit.
     """
-    train = review_training_rows(spark, data_dir, only="train")
     tree = train_review_tree(spark, data_dir)
-    return accuracy_by_depth(train, _test_rows(spark, data_dir), tree, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET)
+    # Both splits come from one current-version pass; the plan reads the
+    # reviews once and reuses that shuffle for the two sides.
+    rows = review_training_rows(spark, data_dir)
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    return accuracy_by_depth(train, test, tree, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET)
 
 
 # -- weather -------------------------------------------------------------------
