@@ -199,6 +199,20 @@ def tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by_depth(train, test, tree, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET)
 
 
+def category_tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category, test-split accuracy of that category's own tree cut at every depth.
+
+    Small categories grow deep trees on few rows; this shows per category
+    whether the deeper levels still help on held-out reviews.
+    """
+    trees = train_trees_per_category(spark, data_dir)
+    rows = review_training_rows(spark, data_dir, keep=["product_category"])
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    return accuracy_by_depth(
+        train, test, trees, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET, group_cols=["product_category"]
+    )
+
+
 # -- weather -------------------------------------------------------------------
 
 def _weather_tree(spark: SparkSession, data_dir: str, criterion: str, output: str | None) -> DataFrame:
@@ -293,38 +307,52 @@ PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL = (
     f"SELECT t.review_id, t.split, t.target, {_PREDICT} AS prediction FROM routed_a r JOIN all_rows t USING (review_id)"
 )
 
-# Every test review judged at every cut depth: above its stop node by the
-# training majority of the node it passes at that depth, else by its stop node.
-TREE_ACCURACY_BY_DEPTH_SQL = f"""
+# Every test review judged at every cut depth of its tree: above its stop node
+# by the training majority of the node it passes at that depth, else by its
+# stop node.
+def _accuracy_by_depth_sql(tree_sql: str, group: str | None = None) -> str:
+    def cols(alias: str) -> str:
+        return f"{alias}.{group}, " if group else ""
+
+    def same(a: str, b: str) -> str:
+        return f" AND {a}.{group} = {b}.{group}" if group else ""
+
+    plain = f"{group}, " if group else ""
+    return f"""
 WITH RECURSIVE train_rows AS MATERIALIZED (SELECT * FROM ({_TRAIN}) WHERE target IS NOT NULL),
 test_rows AS MATERIALIZED (SELECT * FROM ({_TEST}) WHERE target IS NOT NULL),
-{_routed(TRAIN_REVIEW_TREE_SQL, 'tr', rows='train_rows')},
-{_routed(TRAIN_REVIEW_TREE_SQL, 'te', rows='test_rows')},
+{_routed(tree_sql, 'tr', group, rows='train_rows')},
+{_routed(tree_sql, 'te', group, rows='test_rows')},
 majority AS (
-    SELECT path, CAST(target AS VARCHAR) AS majority FROM (
-        SELECT w.path, t.target, count(*) AS n FROM walk_tr w JOIN train_rows t USING (review_id) GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY path ORDER BY n DESC, CAST(target AS VARCHAR)) = 1),
+    SELECT {plain}path, CAST(target AS VARCHAR) AS majority FROM (
+        SELECT {cols('w')}w.path, t.target, count(*) AS n FROM walk_tr w JOIN train_rows t ON t.review_id = w.review_id
+        GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY {plain}path ORDER BY n DESC, CAST(target AS VARCHAR)) = 1),
 stop_te AS (
-    SELECT r.review_id, r.path, r.at_leaf, r.label, w.depth AS stop_depth
-    FROM routed_te r JOIN walk_te w USING (review_id, path)),
-cuts AS (SELECT DISTINCT depth FROM tree_te),
+    SELECT {cols('r')}r.review_id, r.path, r.at_leaf, r.label, w.depth AS stop_depth
+    FROM routed_te r JOIN walk_te w ON w.review_id = r.review_id AND w.path = r.path),
+cuts AS (SELECT DISTINCT {plain}depth FROM tree_te),
 judged AS (
-    SELECT c.depth,
+    SELECT {cols('c')}c.depth,
            CASE WHEN c.depth < s.stop_depth THEN m.majority = CAST(t.target AS VARCHAR)
                 ELSE coalesce(s.at_leaf AND s.label = CAST(t.target AS VARCHAR), false) END AS correct,
            c.depth < s.stop_depth OR s.at_leaf AS scored
-    FROM cuts c CROSS JOIN stop_te s JOIN test_rows t USING (review_id)
+    FROM cuts c JOIN stop_te s ON TRUE{same('s', 'c')} JOIN test_rows t ON t.review_id = s.review_id
     LEFT JOIN walk_te w ON w.review_id = s.review_id AND w.depth = c.depth
-    LEFT JOIN majority m ON m.path = w.path),
+    LEFT JOIN majority m ON m.path = w.path{same('m', 'w')}),
 per_cut AS (
-    SELECT depth, count(*) AS n_rows, count(*) FILTER (WHERE scored) AS n_scored,
+    SELECT {plain}depth, count(*) AS n_rows, count(*) FILTER (WHERE scored) AS n_scored,
            count(*) FILTER (WHERE correct) AS n_correct
-    FROM judged GROUP BY depth),
+    FROM judged GROUP BY ALL),
 leaves AS (
-    SELECT c.depth, count(*) FILTER (WHERE (t.split_attribute IS NULL AND t.depth <= c.depth)
+    SELECT {cols('c')}c.depth, count(*) FILTER (WHERE (t.split_attribute IS NULL AND t.depth <= c.depth)
                                         OR (t.split_attribute IS NOT NULL AND t.depth = c.depth)) AS n_leaves
-    FROM cuts c CROSS JOIN tree_te t GROUP BY c.depth)
-SELECT l.depth, l.n_leaves, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_scored, 0) AS n_scored,
+    FROM cuts c JOIN tree_te t ON TRUE{same('t', 'c')} GROUP BY ALL)
+SELECT {cols('l')}l.depth, l.n_leaves, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_scored, 0) AS n_scored,
        coalesce(p.n_correct, 0) AS n_correct, CASE WHEN p.n_rows > 0 THEN p.n_correct / p.n_rows END AS accuracy
-FROM leaves l LEFT JOIN per_cut p USING (depth)
+FROM leaves l LEFT JOIN per_cut p ON p.depth = l.depth{same('p', 'l')}
 """
+
+
+TREE_ACCURACY_BY_DEPTH_SQL = _accuracy_by_depth_sql(TRAIN_REVIEW_TREE_SQL)
+CATEGORY_TREE_ACCURACY_BY_DEPTH_SQL = _accuracy_by_depth_sql(TRAIN_TREES_PER_CATEGORY_SQL, "product_category")

@@ -83,6 +83,35 @@ def test_cut_accuracy_matches_hand_computation(spark, scratch):
     assert deepest[2] == 8
 
 
+def test_grouped_cuts_match_hand_computation_per_tree(spark, scratch):
+    names = ["Outlook", "Temperature", "Humidity", "Wind", "play"]
+    base = [tuple(line.split(",")) for line in WEATHER.split("\n")]
+    # Two made-up stations with different days; station "c" has test rows but no training rows.
+    train_rows = [("a", *r) for r in base] + [("b", *r) for r in base[:7]]
+    test_rows = [
+        ("a", "Sunny", "Cool", "High", "Strong", "No"),
+        ("a", "Rain", "Mild", None, "Weak", "Yes"),
+        ("b", "Sunny", "Hot", "Normal", "Weak", "Yes"),
+        ("b", "Rain", "Cool", "Normal", "Strong", "No"),
+        ("b", "Fog", "Cool", "Normal", "Strong", "No"),
+        ("c", "Sunny", "Hot", "High", "Weak", "No"),
+    ]
+    schema = "station string, " + SCHEMA
+    train = spark.createDataFrame(train_rows, schema)
+    test = spark.createDataFrame(test_rows, schema)
+    domains = spark.createDataFrame([(a, v) for a, vs in WEATHER_DOMAINS.items() for v in vs], "attribute string, value string")
+    tree = fit_id3(train, Id3Spec(ATTRS, "play", domains, group_cols=["station"]), scratch)
+    got = accuracy_by_depth(train, test, tree, ATTRS, "play", group_cols=["station"]).collect()
+    got = {(r[0], *r[1:6], round(r[6], 6) if r[6] is not None else None) for r in got}
+    want = set()
+    for station in ("a", "b"):
+        nodes = [r.asDict() for r in tree.where(tree.station == station).collect()]
+        tr = [dict(zip(names, r[1:])) for r in train_rows if r[0] == station]
+        te = [dict(zip(names, r[1:])) for r in test_rows if r[0] == station]
+        want |= {(station, *row) for row in _by_hand(nodes, tr, te)}
+    assert got == want
+
+
 def test_empty_test_split_gives_no_accuracy(spark, scratch):
     train = spark.createDataFrame([("Sunny", "Hot", "High", "Weak", "No"), ("Rain", "Hot", "High", "Weak", "Yes")], SCHEMA)
     test = spark.createDataFrame([], SCHEMA)

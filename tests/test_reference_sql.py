@@ -65,6 +65,7 @@ PAIRS = {
     "compare_tree_predictions": (trees.compare_tree_predictions, trees.COMPARE_TREE_PREDICTIONS_SQL),
     "confusion_matrix_by_category": (trees.confusion_matrix_by_category, trees.CONFUSION_MATRIX_BY_CATEGORY_SQL),
     "tree_accuracy_by_depth": (trees.tree_accuracy_by_depth, trees.TREE_ACCURACY_BY_DEPTH_SQL),
+    "category_tree_accuracy_by_depth": (trees.category_tree_accuracy_by_depth, trees.CATEGORY_TREE_ACCURACY_BY_DEPTH_SQL),
     "predict_reviews_with_trained_tree": (trees.predict_reviews_with_trained_tree, trees.PREDICT_REVIEWS_WITH_TRAINED_TREE_SQL),
     "tree_summary": (models.tree_summary, models.TREE_SUMMARY_SQL),
     "tree_rules": (models.tree_rules, models.TREE_RULES_SQL),
