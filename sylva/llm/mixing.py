@@ -103,6 +103,6 @@ def mixed_texts(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """
     taken = mix.where("taken > 0").select("doc_id", "size", "taken")
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.expr("taken % size"), F.lit("}+"))
-    part = F.when(F.expr("taken % size > 0"), F.array(F.regexp_extract("text", first_words, 0))).otherwise(F.array().cast("array<string>"))
+    part = F.when(F.expr("taken % size > 0"), F.array(F.regexp_substr("text", first_words))).otherwise(F.array().cast("array<string>"))
     copies = F.concat(F.array_repeat("text", F.expr("int(taken div size)")), part)
     return documents.join(taken, "doc_id").withColumn("text", F.explode(copies)).select(documents.columns)
