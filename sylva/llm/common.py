@@ -64,7 +64,7 @@ def fixed_rows(column: pa.Array, dtype: type) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hash of each word seen, computed once. Emptied when full, so memory stays bounded."""
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sylva.llm.common import LOWER_ASCII, WordHashes, fixed_rows, mixed, row_groups, rows_with_ids, stored, utf8_bytes
 from sylva.llm.graph import connected_components
 
-HASHES = 512  # MinHash values of a signature, one byte of each is kept
+HASHES = 768  # MinHash values of a signature, one byte of each is kept
 BANDS, BAND_ROWS = 32, 4  # at similarity 0.75, a pair misses all bands with probability 5e-6
 BATCH = 64  # values compared between two looks at the posterior
 BLOCK = 2048  # members of a bucket that one task compares with as many others
@@ -199,7 +199,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, similarity: f
                     kept.append(row)
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = pairs.select("a").union(pairs.select("b")).toDF("doc_id").distinct()
     texts = stored(rows_with_ids(texts, involved, "doc_id"), "texts")
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
