@@ -10,9 +10,20 @@ from pyspark.sql import functions as F
 from sylva.llm.common import read_columns
 from sylva.llm.mixing import mix_sources
 from sylva.llm.near_duplicates import similarity_classes
+from sylva.llm.nearest import nearest_vectors
 from sylva.llm.packing import pack_sequences, tokenized_pieces
 from sylva.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from sylva.llm.quality import fit_quality_model, score_quality
+from sylva.llm.repeated_passages import remove_repeated_passages
+from sylva.llm.urls import judge_urls
+
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +71,25 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(pieces, documents.count())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier."""
+    cut = remove_repeated_passages(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    n_removed = F.col("n_bytes") - F.length("kept")
+    n_spans = F.size("removed").cast("long")
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), n_spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule and verdict of every page's address."""
+    return judge_urls(read_columns(spark, data_dir, "pages", "page_id", "url", "html"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th vector, searched exactly."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20, factor=1.0)
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
