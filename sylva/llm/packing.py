@@ -8,7 +8,9 @@ removed. Equal lengths are interchangeable, so a combination is reused while it
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from sylva.llm.common import row_groups
 class TokenBytes(dict):
     """Token ids of words as little-endian 32-bit integers. Emptied when full, so memory stays bounded."""
 
-    LIMIT = 500_000
+    LIMIT = 1_200_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -29,20 +31,20 @@ class TokenBytes(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > self.LIMIT:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.LIMIT:
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        found = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return found
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@cache
+def known_tokens(path: str) -> TokenBytes:
+    """One memory of words per worker process, so that its tasks share it."""
+    return TokenBytes(path)
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1) -> DataFrame:
@@ -55,7 +57,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, e
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = TokenBytes(tokenizer), np.array([end_id], "<u4").tobytes()
+        known, end = known_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
