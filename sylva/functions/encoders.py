@@ -20,9 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lenient integer: optional sign, digits, optionally '.' and more digits.
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Strict integer: optional sign then digits only.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
+# Decimal number: optional fraction and exponent, white space around it ignored.
+DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 WORD_LONG_ABOVE = 99
 WORD_MEDIUM_ABOVE = 4
@@ -50,8 +52,9 @@ def strict_int(c: Column | str, data_type: str = "int") -> Column:
 
 
 def lenient_number(c: Column | str) -> Column:
-    """A decimal number with surrounding white space ignored; NULL for junk."""
-    return F.trim(_col(c)).try_cast("double")
+    """A decimal number with surrounding white space ignored; NULL for junk, ``NaN`` and ``Infinity``."""
+    number = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
+    return F.when(number != "", number.try_cast("double"))
 
 
 def clean_star_rating(c: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,26 +73,26 @@ def ingest_review_rows(spark: SparkSession, data_dir: str, output: str | None =
     return result.kept
 
 
-def landing_batches(reviews: DataFrame, files_per_batch: int = 2) -> list[list[str]]:
-    """Landing file names in delivery order, grouped into batches.
+def landing_batches(reviews: DataFrame, batches: int = 4) -> list[list[str]]:
+    """Landing file names in delivery order, grouped into at most ``batches`` batches.
 
-    The list is small metadata (one entry per landing file), streamed to the
-    driver; large deliveries use a larger ``files_per_batch``.
+    The list is small metadata (one entry per landing file), streamed to the driver.
     """
     files = reviews.select("source_file").distinct().orderBy("source_file")
     names = [r["source_file"] for r in files.toLocalIterator()]
-    return [names[i : i + files_per_batch] for i in range(0, len(names), files_per_batch)]
+    size = max(1, -(-len(names) // batches))
+    return [names[i : i + size] for i in range(0, len(names), size)]
 
 
 def upsert_current_reviews(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = 16, files_per_batch: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 4
 ) -> DataFrame:
     """Merge the landed review rows, batch by batch in delivery order, into a current-version table."""
     table = output or job_dir(spark, "current_reviews")
     reviews = read_reviews(spark, data_dir)
-    for batch in landing_batches(reviews, files_per_batch):
-        merge_latest(spark, table, reviews.where(F.col("source_file").isin(batch)), n_buckets=n_buckets)
-    return read_current(spark, table).select(*REVIEW_SCHEMA.fieldNames())
+    for files in landing_batches(reviews, batches):
+        merge_latest(table, reviews.where(F.col("source_file").between(files[0], files[-1])), uuid.uuid5(uuid.NAMESPACE_URL, data_dir + files[0]).hex)
+    return read_current(spark, table, REVIEW_SCHEMA)
 
 
 EXPORT_COLUMNS = ["review_id", *Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET]

@@ -66,7 +66,7 @@ def _review_tree(
         default_label=REVIEW_DEFAULT_LABEL,
         min_rows=min_rows,
     )
-    return fit_id3(train, spec, output or job_dir(spark, name), progress_dir, max_levels)
+    return fit_id3(train, spec, output or job_dir(spark, name), progress_dir, max_levels, source=f"{data_dir} seed {seed}")
 
 
 def train_review_tree(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = C.SPLIT_SEED) -> DataFrame:
@@ -150,8 +150,10 @@ def _test_rows(spark: SparkSession, data_dir: str, keep: list[str] | None = None
 def evaluate_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the train split, score the test split, count (target, prediction)."""
     tree = train_review_tree(spark, data_dir)
-    scored = predict_by_path(_test_rows(spark, data_dir), tree, Fe.REVIEW_ATTRIBUTES)
-    return scored.groupBy(Fe.REVIEW_TARGET, "prediction").agg(F.count(F.lit(1)).cast("bigint").alias(WEIGHT))
+    # Rows with equal features end at one leaf: only their few combinations are routed.
+    rows = _test_rows(spark, data_dir).groupBy(*Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET).agg(F.count(F.lit(1)).alias(WEIGHT))
+    scored = predict_by_path(rows, tree, Fe.REVIEW_ATTRIBUTES)
+    return scored.groupBy(Fe.REVIEW_TARGET, "prediction").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def predict_reviews_with_trained_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -199,6 +201,31 @@ def tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by_depth(train, test, tree, Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET)
 
 
+def tree_accuracy_by_min_rows(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (2, 10, 50, 200)) -> DataFrame:
+    """Test-split accuracy and leaves of the main tree for several minimum node sizes.
+
+    Smaller nodes become leaves. The reviews are read and compressed to weighted attribute
+    combinations once for all trees; the few combinations then stand for the test rows.
+    """
+    features = [*Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET]
+    stored = job_dir(spark, "split_features")
+    review_training_rows(spark, data_dir).select("split", *features).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    test = rows.where(F.col("split") == "test").groupBy(*features).agg(F.count(F.lit(1)).alias(WEIGHT))
+    found = None
+    for size in sizes:
+        tree = _review_tree(spark, data_dir, f"review_tree_min_{size}", Fe.REVIEW_ATTRIBUTES, rows=rows, min_rows=size)
+        leaves = tree.agg(F.count_if(F.col("split_attribute").isNull()).alias("n_leaves"))
+        scored = predict_by_path(test, tree, Fe.REVIEW_ATTRIBUTES)
+        right = F.when(F.col("prediction") == F.col(Fe.REVIEW_TARGET), F.col(WEIGHT)).otherwise(0)
+        sums = scored.agg(F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("n_test"), F.coalesce(F.sum(right), F.lit(0)).alias("n_correct"))
+        one = leaves.crossJoin(sums).select(  # one row each
+            F.lit(size).alias("min_rows"), "n_leaves", "n_test", "n_correct", F.try_divide("n_correct", "n_test").alias("accuracy")
+        )
+        found = one if found is None else found.union(one)
+    return found
+
+
 def category_tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product category, test-split accuracy of that category's own tree cut at every depth.
 
@@ -224,7 +251,7 @@ def _weather_tree(spark: SparkSession, data_dir: str, criterion: str, output: st
         criterion=criterion,
         default_label=None,
     )
-    return fit_id3(rows, spec, output or job_dir(spark, f"weather_tree_{criterion}"))
+    return fit_id3(rows, spec, output or job_dir(spark, f"weather_tree_{criterion}"), source=data_dir)
 
 
 def train_weather_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,18 +1,11 @@
-"""Keeping a table of the current version of each key as batches arrive.
-
-The stored table is partitioned by a hash bucket of the key. Merging a batch
-touches only the buckets its keys fall in:
-
-1. read the stored rows of those buckets only (the touched bucket numbers,
-   at most ``n_buckets`` of them, prune partitions before the scan);
-2. keep, per key, the row with the greatest order value among stored and
-   arriving rows, so a late row with an older export never wins;
-3. write the merged buckets to a staging folder, then overwrite exactly those
-   buckets of the table (dynamic partition overwrite).
-
-Merging is idempotent: re-running a batch changes nothing, and the result
-does not depend on batch boundaries. Staging first means the table is never
-read and overwritten by the same job.
+"""A table of the current version of each key, kept as an append-only log.
+
+Every batch is one folder of the log, written once under the batch's own id, so a merge
+costs what the batch costs and leaves earlier files alone. Reading picks, per key, the row
+with the greatest order value: a late row with an older export never wins, and neither
+batch boundaries nor repeated batches matter. A batch that was cut off while it was
+written is replaced when it runs again. From time to time ``compact_log`` writes the
+current rows to a new log.
 """
 
 from __future__ import annotations
@@ -21,50 +14,26 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sylva.operators.current import latest_per_key
-from sylva.sources.storage import exists
 
-BUCKET = "key_bucket"
+BATCH = "merge_batch"
 
 
-def key_bucket(key: Sequence[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n_buckets)).cast("int")
+def merge_latest(table: str, batch: DataFrame, batch_id: str | None = None) -> None:
+    """Add ``batch`` to the log at ``table``; the same ``batch_id`` replaces its earlier attempt."""
+    batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}=b-{batch_id or uuid.uuid4().hex}")
 
 
-def merge_latest(
-    spark: SparkSession,
-    table: str,
-    batch: DataFrame,
-    key: Sequence[str] | str = "review_id",
-    order: str = "exported_at",
-    n_buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the current-version table at ``table``."""
+def read_current(
+    spark: SparkSession, table: str, schema: StructType, key: Sequence[str] | str = "review_id", order: str = "exported_at"
+) -> DataFrame:
+    """The current row of every key. ``schema`` is that of the batches."""
     keys = [key] if isinstance(key, str) else list(key)
-    arriving = batch.withColumn(BUCKET, key_bucket(keys, n_buckets))
-    if not exists(spark, table):
-        # A new table: nothing stored to merge with, so write it directly.
-        first = latest_per_key(arriving, keys, order)
-        first.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
-        return
-    # The touched buckets are at most ``n_buckets`` small integers; as a
-    # literal list they prune the stored table's partitions at planning time.
-    touched = [r[0] for r in arriving.select(BUCKET).distinct().collect()]
-    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*arriving.columns)
-    merged = latest_per_key(stored.unionByName(arriving), keys, order)
-    staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+    return latest_per_key(spark.read.schema(schema).parquet(table).select(*schema.fieldNames()), keys, order)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The stored current rows, without the bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+def compact_log(spark: SparkSession, table: str, schema: StructType, new_table: str, key: Sequence[str] | str = "review_id", order: str = "exported_at") -> None:
+    """Write the current rows of a log as the first batch of a new one."""
+    merge_latest(new_table, read_current(spark, table, schema, key, order), "compacted")

@@ -17,14 +17,14 @@ from sylva.operators.stats import WEIGHT
 
 # Validity rules of the raw review columns; review_body is always valid.
 VALID_PATTERNS = {
-    "marketplace": r"^[A-Z]{2}$",
-    "star_rating": r"^[1-5]$",
-    "helpful_votes": r"^[0-9]+$",
-    "total_votes": r"^[0-9]+$",
-    "vine": r"^[YN]$",
-    "verified_purchase": r"^[YN]$",
+    "marketplace": r"^[A-Z]{2}\z",
+    "star_rating": r"^[1-5]\z",
+    "helpful_votes": r"^[0-9]+\z",
+    "total_votes": r"^[0-9]+\z",
+    "vine": r"^[YN]\z",
+    "verified_purchase": r"^[YN]\z",
     "review_body": None,
-    "review_date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "review_date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 CALENDAR_DATE_COLUMNS = {"review_date"}
 

@@ -28,12 +28,13 @@ where ``path`` is ``''`` for the root and ``parent path + '/' + attribute +
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sylva.functions.entropy import entropy_from_sums, xlog2x
 from sylva.operators.stats import WEIGHT
@@ -76,8 +77,6 @@ class Id3Spec:
     def __post_init__(self):
         if self.criterion not in (GAIN, DECLARED_ORDER):
             raise ValueError(f"unknown criterion {self.criterion!r}")
-        if len(self.attributes) > 62:
-            raise ValueError("at most 62 attributes")
         if len(set(self.attributes)) != len(self.attributes):
             raise ValueError("attributes repeat")
         clash = {*self.attributes, self.target, *self.group_cols} & RESERVED_COLUMNS
@@ -119,7 +118,6 @@ class Id3Trainer:
         self.groups = list(spec.group_cols)
         self.keys = [*self.groups, "path"]
         self.attrs = list(spec.attributes)
-        self.full_mask = (1 << len(self.attrs)) - 1
         self.schemas: dict[str, StructType] = {}
         self.levels = 0
 
@@ -148,7 +146,7 @@ class Id3Trainer:
                     StructField("split_attribute", StringType()),
                     StructField("label", StringType()),
                     StructField(WEIGHT, LongType()),
-                    StructField("used", LongType()),
+                    StructField("used", ArrayType(StringType())),
                 ]
             )
         return self.schemas["decisions"]
@@ -213,7 +211,7 @@ class Id3Trainer:
         # distinct attribute combinations, not by the input size.
         compressed = rows.groupBy(*self.groups, *self.attrs, s.target).agg(F.count(F.lit(1)).alias(WEIGHT))
         level0 = compressed.select(
-            *self.groups, F.lit("").alias("path"), F.lit(0).cast("long").alias("used"), *self.attrs, s.target, WEIGHT
+            *self.groups, F.lit("").alias("path"), F.array().cast("array<string>").alias("used"), *self.attrs, s.target, WEIGHT
         )
         self.schemas["rows"] = write_parquet(level0, f"{self.dir}/rows0")
         root = [
@@ -221,7 +219,7 @@ class Id3Trainer:
             F.lit(None).cast("string").alias("parent_path"),
             F.lit(0).alias("depth"),
             F.lit(None).cast("string").alias("branch_value"),
-            F.lit(0).cast("long").alias("used"),
+            F.array().cast("array<string>").alias("used"),
         ]
         if self.groups:
             nodes = self._rows(0).select(*self.groups).distinct().select(*self.groups, *root)
@@ -230,11 +228,6 @@ class Id3Trainer:
         self.schemas["roots"] = write_parquet(nodes, f"{self.dir}/roots")
 
     # -- one level ---------------------------------------------------------
-    def _bit(self, attribute: Column) -> Column:
-        """The mask bit of the attribute named in column ``split_attribute``."""
-        whens = " ".join(f"WHEN {_sql_string(a)} THEN CAST({1 << i} AS BIGINT)" for i, a in enumerate(self.attrs))
-        return F.expr(f"CASE split_attribute {whens} END") if self.attrs else F.lit(None).cast("long")
-
     def _value_of(self, attribute: Column) -> Column:
         """The row's value of the attribute named in column ``split_attribute``."""
         whens = " ".join(f"WHEN {_sql_string(a)} THEN {_sql_ident(a)}" for a in self.attrs)
@@ -258,7 +251,7 @@ class Id3Trainer:
             F.col("path").alias("parent_path"),
             F.lit(level).alias("depth"),
             F.col("value").alias("branch_value"),
-            F.col("used").bitwiseOR(self._bit(F.col("split_attribute"))).alias("used"),
+            F.array_append("used", F.col("split_attribute")).alias("used"),
         )
 
     def _nodes(self, level: int) -> DataFrame:
@@ -269,7 +262,7 @@ class Id3Trainer:
         return self._children(internal, level)
 
     def _first_unused(self) -> Column:
-        whens = " ".join(f"WHEN used & {1 << i} = 0 THEN {_sql_string(a)}" for i, a in enumerate(self.attrs))
+        whens = " ".join(f"WHEN NOT array_contains(used, {_sql_string(a)}) THEN {_sql_string(a)}" for a in self.attrs)
         return F.expr(f"CASE {whens} END") if self.attrs else F.lit(None).cast("string")
 
     def _cells(self, rows: DataFrame) -> DataFrame:
@@ -289,7 +282,7 @@ class Id3Trainer:
             for i, a in enumerate(self.attrs)
         ]
         long = rows.select(*self.keys, "used", s.target, WEIGHT, F.expr(f"inline(array({', '.join(entries)}))"))
-        free = F.expr("position < 0 OR used & shiftleft(CAST(1 AS BIGINT), position) = 0")
+        free = F.expr("position < 0 OR NOT array_contains(used, attribute)")
         cells = long.where(free).groupBy(*self.keys, "used", "attribute", "position", "value", s.target).agg(
             F.sum(WEIGHT).alias("n_vc")
         )
@@ -359,7 +352,7 @@ class Id3Trainer:
             .select(
                 *self.groups,
                 F.concat(F.col("path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.col("value")).alias("path"),
-                F.col("used").bitwiseOR(self._bit(F.col("split_attribute"))).alias("used"),
+                F.array_append("used", F.col("split_attribute")).alias("used"),
                 *self.attrs,
                 s.target,
                 WEIGHT,
@@ -392,7 +385,7 @@ class Id3Trainer:
         stats = self._node_stats(cells)
         n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         is_leaf = (
-            (n < s.min_rows) | (F.col("used") == self.full_mask) | (F.col("n_classes") == 1) | F.col("best").isNull()
+            (n < s.min_rows) | (F.size("used") == len(self.attrs)) | (F.col("n_classes") == 1) | F.col("best").isNull()
         )
         label = F.when(n == 0, F.lit(s.default_label).cast("string")).otherwise(F.col("majority").cast("string"))
         decided = self._nodes(level).join(stats, self.keys, "left").select(
@@ -409,8 +402,10 @@ class Id3Trainer:
             parts["leaves"] = self._leaves(self._children(internal, level + 1), moved)
         else:
             parts["rows"] = moved
-        self._write_level(level, parts)
-        cells.unpersist()
+        try:
+            self._write_level(level, parts)
+        finally:
+            cells.unpersist()
         if watch.get["n_internal"] == 0:
             return 0
         return 2 if last else 1
@@ -458,26 +453,45 @@ def fit_id3(
     output: str,
     progress_dir: str | None = None,
     max_levels: int | None = None,
+    source: str = "",
 ) -> DataFrame | None:
-    """Train, write the node table to ``output`` once, and return it as read back.
-
-    ``progress_dir`` (default ``output + '_progress'``) holds per-level
-    progress; calling again with the same folders resumes where a stopped run
-    ended. With ``max_levels`` at most that many levels are grown in this
-    call; if the tree is not finished then, None is returned.
+    """Train, write the node table to ``output`` and return it as read back.
+
+    ``progress_dir`` (default ``output + '_progress'``) holds the progress of
+    every run by level. A stopped run resumes where it ended if it had the
+    same settings and ``source``, which names the input and its seed; any other
+    call trains afresh and replaces the node table. With ``max_levels`` at most
+    that many levels are grown in this call; if the tree is not finished then,
+    None is returned.
     """
     spark = data.sparkSession
     output = output.rstrip("/")
-    trainer = Id3Trainer(spark, spec, progress_dir or f"{output}_progress")
+    trainer = Id3Trainer(spark, spec, _run_dir(spark, spec, progress_dir or f"{output}_progress", source))
     finished = trainer.run(data, max_levels)
     if not finished:
         return None
     final = f"{output}/nodes"
-    if not committed(spark, final):
-        trainer.node_table().write.mode("overwrite").parquet(final)
+    trainer.node_table().write.mode("overwrite").parquet(final)
     return spark.read.parquet(final)
 
 
+def _run_dir(spark: SparkSession, spec: Id3Spec, progress_dir: str, source: str) -> str:
+    """The folder of the last run if it stopped early and had the same settings, else a new one."""
+    names = ("attributes", "target", "criterion", "group_cols", "default_label", "min_rows", "decimals")
+    settings = json.dumps([source, *(str(getattr(spec, n)) for n in names)])
+    run = 0
+    while committed(spark, f"{progress_dir}/run-{run}/settings"):
+        run += 1
+    if run:
+        last = f"{progress_dir}/run-{run - 1}"
+        same = spark.read.text(f"{last}/settings").first()[0] == settings
+        if same and not Id3Trainer(spark, spec, last).resume_point()[1]:
+            return last
+    new = f"{progress_dir}/run-{run}"
+    spark.createDataFrame([(settings,)], "value string").coalesce(1).write.mode("overwrite").text(f"{new}/settings")
+    return new
+
+
 def grow_levels(data: DataFrame, spec: Id3Spec, progress_dir: str, levels: int) -> DataFrame:
     """Decide the first ``levels`` levels and return those nodes, as in the full tree."""
     trainer = Id3Trainer(data.sparkSession, spec, progress_dir)

@@ -8,8 +8,7 @@ rows) and maintains an output table:
   complete mode; each micro-batch overwrites the small result table, which is
   idempotent if a batch is replayed;
 * encoded landing lines are appended through the exactly-once file sink;
-* ingestion merges each micro-batch into the current-version table, touching
-  only the key buckets the batch falls in.
+* ingestion appends each micro-batch to the log of the current-version table.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduled job drives these streams.
@@ -17,6 +16,7 @@ how a scheduled job drives these streams.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,7 +45,7 @@ def as_stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Parquet landing files as a stream, oldest first, ``files_per_batch`` per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
@@ -65,9 +65,9 @@ def _overwrite_sink(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def stream_class_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stream_class_counts(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Running count of each helpfulness class over all arriving rows, with the entropy."""
-    rows = read_stream(spark, source, REVIEW_SCHEMA)
+    rows = read_stream(spark, source, REVIEW_SCHEMA, files_per_batch)
     counts = Fe.featurize_reviews(rows, keep=[]).groupBy(TARGET).agg(F.count(F.lit(1)).alias(S.WEIGHT))
     run_until_caught_up(
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(output))
@@ -85,9 +85,9 @@ def stream_class_counts(spark: SparkSession, source: str, checkpoint: str, outpu
     )
 
 
-def stream_category_class_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stream_category_class_counts(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Running helpful and unhelpful counts per product category."""
-    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA), keep=["product_category"])
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA, files_per_batch), keep=["product_category"])
     counts = rows.groupBy("product_category").agg(
         F.count(F.lit(1)).alias(S.WEIGHT), F.count_if(TARGET).alias("n_helpful")
     )
@@ -99,9 +99,9 @@ def stream_category_class_counts(spark: SparkSession, source: str, checkpoint: s
     )
 
 
-def stream_value_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stream_value_counts(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Running count of every encoded attribute value and label."""
-    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA), keep=[])
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA, files_per_batch), keep=[])
     long = S.unpivot_attributes(rows, [*ATTRS, TARGET], [])
     counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias(S.WEIGHT))
     run_until_caught_up(
@@ -110,9 +110,9 @@ def stream_value_counts(spark: SparkSession, source: str, checkpoint: str, outpu
     return spark.read.parquet(output).select("attribute", "value", F.col(S.WEIGHT).cast("bigint").alias(S.WEIGHT))
 
 
-def stream_information_gain(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stream_information_gain(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Running information gain of each attribute, from a running contingency table."""
-    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA), keep=[])
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA, files_per_batch), keep=[])
     long = S.unpivot_attributes(rows, ATTRS, [TARGET])
     cells = long.groupBy("attribute", "position", "value", TARGET).agg(F.count(F.lit(1)).alias(S.WEIGHT))
     run_until_caught_up(
@@ -121,9 +121,9 @@ def stream_information_gain(spark: SparkSession, source: str, checkpoint: str, o
     return S.attribute_gains(spark.read.parquet(output), TARGET).select("attribute", "position", "gain")
 
 
-def stream_encode_review_lines(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stream_encode_review_lines(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Encode landing lines as they arrive, appending to a Parquet table exactly once."""
-    lines = read_stream(spark, source, LINE_SCHEMA)
+    lines = read_stream(spark, source, LINE_SCHEMA, files_per_batch)
     encoded = L.encode_review_lines(lines)
     run_until_caught_up(
         encoded.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", output)
@@ -132,17 +132,19 @@ def stream_encode_review_lines(spark: SparkSession, source: str, checkpoint: str
 
 
 def stream_ingest_reviews(
-    spark: SparkSession, source: str, checkpoint: str, output: str, n_buckets: int = 16
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Keep the encoded current version of each review as rows arrive.
 
     Each micro-batch is encoded and merged into the stored table; a late row
     with an older ``exported_at`` never replaces a newer one.
     """
-    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA))
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA, files_per_batch))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_latest(batch.sparkSession, output, batch, n_buckets=n_buckets)
+        # The stream's own id keeps a new checkpoint from replacing the batches of an old one.
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        merge_latest(output, batch, f"{stream}-{epoch}")
 
     run_until_caught_up(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return read_current(spark, output).select("review_id", *ATTRS, TARGET, "exported_at")
+    return read_current(spark, output, rows.schema).select("review_id", *ATTRS, TARGET, "exported_at")

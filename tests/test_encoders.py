@@ -88,3 +88,13 @@ def test_encoder_cases(spark):
 def test_word_count(spark, body, expected):
     df = spark.createDataFrame([(body,)], "a string")
     assert df.select(E.word_count("a")).first()[0] == expected
+
+
+def test_line_breaks_and_special_floats_are_junk(spark):
+    values = ["5\n", "5\r", "NaN", "Infinity", "3d", "5"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(E.clean_star_rating("v"), E.encode_rating("v"), E.flag_helpful_votes("v"), E.label_helpful_ratio("v", F.lit("4"))).collect()
+    assert [tuple(r) for r in got[2:5]] == [(0, None, False, False)] * 3
+    # Only the ratio ignores white space around a number.
+    assert [tuple(r) for r in got[:2]] == [(0, None, False, True)] * 2
+    assert tuple(got[5]) == (5, 5, True, True)

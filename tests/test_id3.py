@@ -194,3 +194,28 @@ def test_gain_tree_on_odd_rows_matches_brute_force(spark, odd):
     tree = T.train_review_tree(spark, odd)
     train = [r.asDict() for r in R.split_features(spark, odd).where(F.col("split") == "train").collect()]
     assert _nodes(tree) == id3(train, R.ATTRS, "target", _review_domains(spark, odd), default="false", text=spark_text)
+
+
+def test_more_attributes_than_bits_in_a_number(spark, scratch):
+    names = [f"a{i}" for i in range(70)]
+    rows = [tuple(str(r >> (i - 67) & 1) if i >= 67 else "0" for i in range(70)) + (str((r >> 1 & 1) & (r >> 2)),) for r in range(8)]
+    data = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in [*names, "y"]))
+    domains = spark.createDataFrame([(n, v) for n in names[67:] for v in "01"], "attribute string, value string")
+    tree = fit_id3(data, Id3Spec(names, "y", domains), scratch + "/wide").collect()
+    # y is a68 and a69: equal gains go to the earlier one, the other decides below it.
+    assert {(r["path"], r["label"], r["n_rows"]) for r in tree} == {
+        ("", None, 8), ("/a68=0", "0", 4), ("/a68=1", None, 4), ("/a68=1/a69=0", "0", 2), ("/a68=1/a69=1", "1", 2)
+    }
+
+
+def test_retraining_into_one_folder_and_resuming(spark, scratch):
+    domains = spark.createDataFrame([(a, v) for a in "ab" for v in "01"], "attribute string, value string")
+    spec, schema = Id3Spec(["a", "b"], "y", domains), "a string, b string, y string"
+    xor = spark.createDataFrame([(x, y, str(int(x != y))) for x in "01" for y in "01"] * 2, schema)
+    only_b = spark.createDataFrame([(x, y, y) for x in "01" for y in "01"] * 3, schema)
+    out = scratch + "/tree"
+    assert fit_id3(xor, spec, out, source="first").where("depth = 0").first()["n_rows"] == 8
+    assert fit_id3(only_b, spec, out, source="second").where("depth = 0").first()["n_rows"] == 12
+    assert fit_id3(xor, spec, out, max_levels=1, source="third") is None
+    # The resumed run takes level 0 from its progress: other rows now would change the root.
+    assert fit_id3(only_b, spec, out, source="third").where("depth = 0").first()["n_rows"] == 8

@@ -28,10 +28,10 @@ def test_class_counts_survive_restart(spark, scratch):
 def test_ingest_keeps_latest_version(spark, scratch):
     land, ckpt, out = scratch + "/land", scratch + "/ckpt", scratch + "/out"
     _land(spark, land, "b1", [_review(1, "1", "1", 5), _review(2, "0", "0", 1)])
-    S.stream_ingest_reviews(spark, land + "/*", ckpt, out, n_buckets=2)
+    S.stream_ingest_reviews(spark, land + "/*", ckpt, out)
     # A late, older export of R1 and a newer export of R2 arrive after a restart.
     _land(spark, land, "b2", [_review(1, "0", "9", 2), _review(2, "8", "8", 3)])
-    got = {r["review_id"]: r["target"] for r in S.stream_ingest_reviews(spark, land + "/*", ckpt, out, n_buckets=2).collect()}
+    got = {r["review_id"]: r["target"] for r in S.stream_ingest_reviews(spark, land + "/*", ckpt, out).collect()}
     assert got == {"R1": True, "R2": True}
 
 
