@@ -64,7 +64,7 @@ def fixed_rows(column: pa.Array, dtype: type) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hash of each word seen, computed once. Emptied when full, so memory stays bounded."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -80,6 +80,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task's working copies of texts stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def row_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Whole groups of rows that are equal in ``keys``, from batches sorted by them."""
     held: list[pa.RecordBatch] = []

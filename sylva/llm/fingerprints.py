@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from sylva.llm.common import sliced
+
 PRIME = (1 << 31) - 1
 BASES = (911_382_323, 972_663_749)
 DIGITS = 5  # hexadecimal digits kept of each sampled hash
@@ -87,7 +89,7 @@ def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = tuple(map(Powers, BASES))
-        for batch in batches:
+        for batch in sliced(batches):
             found = [pa.array([fingerprint(t.as_py(), powers) for t in batch.column(c)], pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), *found], schema.names)
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.common import LOWER_ASCII, WordHashes, fixed_rows, mixed, row_groups, rows_with_ids, stored, utf8_bytes
+from sylva.llm.common import LOWER_ASCII, WordHashes, fixed_rows, mixed, row_groups, rows_with_ids, sliced, stored, utf8_bytes
 from sylva.llm.graph import connected_components
 
 HASHES = 768  # MinHash values of a signature, one byte of each is kept
@@ -77,7 +77,7 @@ def similarity_classes(
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             sizes, keys, bands, sketches = [], [], [], []
             for text in _texts(batch.column("text")):
                 shingles = shingle_hashes(text, words_each, hashes)
@@ -187,7 +187,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, similarity: f
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held = WordHashes(), (None, None)
-        for batch in batches:
+        for batch in sliced(batches):
             kept = []
             ids = batch.column("a").to_pylist()
             for row, (one, a, b) in enumerate(zip(ids, _texts(batch.column("text_a")), _texts(batch.column("text_b")), strict=True)):

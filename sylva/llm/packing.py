@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.common import row_groups
+from sylva.llm.common import row_groups, sliced
 
 
 class TokenBytes(dict):
     """Token ids of words as little-endian 32-bit integers. Emptied when full, so memory stays bounded."""
 
-    LIMIT = 1_200_000
+    LIMIT = 600_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -58,7 +58,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = known_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = known.ids(text.as_py() or "") + end

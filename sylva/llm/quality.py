@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.common import utf8_bytes
+from sylva.llm.common import sliced, utf8_bytes
 
 GRAM_BITS = 18  # n-grams are hashed to this many bits
 
@@ -61,7 +61,7 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = 12_000, rounds: int =
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = pa.array([g.tobytes() for g in gram_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets, batch.column("label")], ["doc_id", "grams", "label"])
 
@@ -130,7 +130,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             scores = [shared.value.score(grams) for grams in gram_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "quality"])
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.common import mixed, stored, utf8_bytes
+from sylva.llm.common import mixed, sliced, stored, utf8_bytes
 
 LENGTH = 100
 GRAM = 24
@@ -125,7 +125,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts laid end to end, up to about ``SEGMENT`` bytes: the bytes, and per byte its text's end, id and place."""
-    for batch in batches:
+    for batch in sliced(batches):
         data, offsets = utf8_bytes(batch.column("text"))
         held, size = [], 0
         for doc_id, begin, end in zip(batch.column("doc_id").to_numpy(), offsets[:-1], offsets[1:], strict=True):
@@ -206,7 +206,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of every stretch that still has to be compared window by window."""
-    for batch in batches:
+    for batch in sliced(batches):
         data, offsets = utf8_bytes(batch.column("text"))
         columns: list[list] = [[], [], [], []]
         for doc_id, begin, found in zip(batch.column("doc_id").to_pylist(), offsets[:-1], batch.column("open"), strict=True):
@@ -238,7 +238,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         data, offsets = utf8_bytes(batch.column("text"))
         removed, kept = [], []
         for begin, end, *found in zip(offsets[:-1], offsets[1:], batch.column("settled"), batch.column("late"), strict=True):
