@@ -49,8 +49,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all texts, each piece with its sequence and place there."""
-    return pack_sequences(tokenized_pieces(docs, tokenizer_file()), docs.count())
+    """Token ids of all texts, each piece with its sequence and place there.
+
+    Pieces carry their ids, so shards are small: a task holds one at a time.
+    """
+    return pack_sequences(tokenized_pieces(docs, tokenizer_file()), docs.count(), shard_pieces=4_000)
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from sylva.llm.common import row_groups, sliced
 class TokenBytes(dict):
     """Token ids of words as little-endian 32-bit integers. Emptied when full, so memory stays bounded."""
 
-    LIMIT = 600_000
+    LIMIT = 400_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
