@@ -1,6 +1,7 @@
 """Command-line entry point for scheduled runs.
 
     python -m sylva.cli train-review-tree --input DATA --output OUT [--seed 42]
+    python -m sylva.cli train-review-tree --input DATA --landing FILES --output OUT
     python -m sylva.cli run JOB --input DATA --output OUT
 
 ``train-review-tree`` trains the main review tree on the keyed train split of
@@ -17,7 +18,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-JOB_MODULES = ["reviews", "lines", "landing", "trees", "models", "weather", "streams"]
+from sylva.sources.tables import read_domains
+
+JOB_MODULES = ["reviews", "lines", "landing", "trees", "models", "weather", "streams", "selection"]
 
 
 def find_job(name: str):
@@ -34,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     train = sub.add_parser("train-review-tree", help="train the main review tree")
     train.add_argument("--input", required=True, help="folder holding the Parquet tables")
+    train.add_argument("--landing", help="train from the tab-separated landing files in this folder instead of the review table")
     train.add_argument("--output", required=True, help="folder for the node table")
     train.add_argument("--seed", type=int, default=42, help="seed of the keyed train/test split")
     run = sub.add_parser("run", help="run a job by name and write its result")
@@ -44,9 +48,13 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"sylva-{args.command}").getOrCreate()
     if args.command == "train-review-tree":
-        from sylva.jobs.trees import train_review_tree
+        from sylva.jobs.trees import train_review_tree, train_tree_from_landing_files
 
-        tree = train_review_tree(spark, args.input, output=args.output, seed=args.seed)
+        if args.landing:
+            domains = read_domains(spark, args.input, "reviews")
+            tree = train_tree_from_landing_files(spark, args.landing, domains, args.output, args.seed)
+        else:
+            tree = train_review_tree(spark, args.input, output=args.output, seed=args.seed)
         print(f"wrote {tree.count()} nodes to {args.output}/nodes")
     else:
         result = find_job(args.job)(spark, args.input)

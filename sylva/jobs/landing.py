@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from sylva.operators import features as Fe
 from sylva.operators.merge import merge_latest, read_current
 from sylva.session import job_dir
 from sylva.sources.tables import REVIEW_SCHEMA, read_reviews
-from sylva.sources.tsv import read_tsv, same_rows, write_tsv
+from sylva.sources.tsv import fingerprint_columns, read_tsv, write_tsv
 
 # Count fields the strict parser must read, with their typed column types.
 STRICT_FIELDS = {"star_rating": "int", "helpful_votes": "bigint", "total_votes": "bigint"}
@@ -38,8 +38,8 @@ def ingest_reviews(spark: SparkSession, reviews: DataFrame, output: str) -> Inge
     """Type review rows; rows whose counts the strict parser cannot read go to a quarantine.
 
     ``output/kept`` receives typed rows; ``output/quarantine`` the untouched
-    rows with the names of their failing fields. Kept plus quarantined rows
-    equal the input.
+    rows with the names of their failing fields, and ``output/report`` one row
+    with ``n_kept`` and ``n_quarantined``. Kept plus quarantined rows equal the input.
     """
     reviews = reviews.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields])
     failures = [
@@ -60,11 +60,14 @@ def ingest_reviews(spark: SparkSession, reviews: DataFrame, output: str) -> Inge
         "review_body",
         "review_date",
     )
-    kept.write.mode("overwrite").parquet(f"{output}/kept")
-    checked.where(bad).write.mode("overwrite").parquet(f"{output}/quarantine")
-    kept_back = spark.read.parquet(f"{output}/kept")
-    quarantine_back = spark.read.parquet(f"{output}/quarantine")
-    return IngestResult(kept_back, quarantine_back, kept_back.count(), quarantine_back.count())
+    counts = []
+    for name, rows in (("kept", kept), ("quarantine", checked.where(bad))):
+        written = Observation(name)  # counted while writing
+        rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{output}/{name}")
+        counts.append(written.get["n"])
+    report = spark.createDataFrame([tuple(counts)], "n_kept bigint, n_quarantined bigint")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{output}/report")
+    return IngestResult(spark.read.parquet(f"{output}/kept"), spark.read.parquet(f"{output}/quarantine"), *counts)
 
 
 def ingest_review_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,10 +106,10 @@ def export_features_tsv(spark: SparkSession, data_dir: str, output: str | None =
     """Write encoded current reviews as headered TSV, read them back and check nothing changed."""
     path = output or job_dir(spark, "features_tsv")
     rows = current_features(spark, data_dir).select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
-    write_tsv(rows, path)
+    written = Observation("exported features")  # measured while writing, so the rows are computed once
+    write_tsv(rows.observe(written, *fingerprint_columns(EXPORT_COLUMNS)), path)
     back = read_tsv(spark, path, EXPORT_SCHEMA)
-    # The encoded rows are deterministic, so recomputing them is a fair reference.
-    if not same_rows(rows, back):
+    if written.get != back.agg(*fingerprint_columns(EXPORT_COLUMNS)).first().asDict():
         raise ValueError(f"TSV round trip under {path} altered rows")
     return back
 

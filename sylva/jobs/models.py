@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sylva.functions import sql_fragments as Q
 from sylva.jobs.reviews import current_features
 from sylva.operators import features as Fe
+from sylva.operators.stats import WEIGHT
 from sylva.plans import trees as Tr
 from sylva.plans.routing import route_saved, text_values
 from sylva.session import job_dir
@@ -29,12 +30,14 @@ def _models(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
 
 def _routed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = current_features(spark, data_dir)
-    routed = route_saved(rows, _models(spark, data_dir, REVIEW_MODELS), text_values(Fe.REVIEW_ATTRIBUTES), ["review_id", Fe.REVIEW_TARGET])
-    if routed is None:
-        return rows.sparkSession.createDataFrame(
-            [], "review_id string, target boolean, model_id string, node_id bigint, at_leaf boolean, label string"
-        )
-    return routed
+    return route_saved(rows, _models(spark, data_dir, REVIEW_MODELS), text_values(Fe.REVIEW_ATTRIBUTES), ["review_id"])
+
+
+def _routed_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where reviews stop, with their number: equal features end at one node, so each combination is routed once."""
+    features = [*Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET]
+    rows = current_features(spark, data_dir).groupBy(*features).agg(F.count(F.lit(1)).alias(WEIGHT))
+    return route_saved(rows, _models(spark, data_dir, REVIEW_MODELS), text_values(Fe.REVIEW_ATTRIBUTES), [Fe.REVIEW_TARGET, WEIGHT])
 
 
 def _write_and_reload(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -60,11 +63,11 @@ def route_rows_to_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tr.leaf_coverage(_routed_reviews(spark, data_dir))
+    return Tr.leaf_coverage(_routed_combinations(spark, data_dir))
 
 
 def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tr.node_statistics(_routed_reviews(spark, data_dir), _models(spark, data_dir, REVIEW_MODELS))
+    return Tr.node_statistics(_routed_combinations(spark, data_dir), _models(spark, data_dir, REVIEW_MODELS))
 
 
 def score_reviews_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +83,6 @@ def score_weather_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFra
     """Predict play_baseball for every observation with every saved weather model."""
     rows = read_weather(spark, data_dir)
     routed = route_saved(rows, _models(spark, data_dir, WEATHER_MODELS), text_values(WEATHER_ATTRIBUTES), ["day_id"])
-    if routed is None:
-        return spark.createDataFrame([], "day_id bigint, model_id string, prediction string")
     scored = routed.select("day_id", "model_id", F.when(F.col("at_leaf"), F.col("label")).alias("prediction"))
     return _write_and_reload(scored, spark, "weather_predictions")
 
@@ -174,7 +175,7 @@ checked AS (
     FROM n LEFT JOIN n par ON par.model_id = n.model_id AND par.node_id = n.parent_id
 ),
 kids AS (
-    SELECT i.model_id, i.node_id, count(c.branch_value) AS n_children, count(DISTINCT c.branch_value) AS n_distinct,
+    SELECT i.model_id, i.node_id, count(c.node_id) AS n_children, count(DISTINCT c.branch_value) AS n_distinct,
            count(d.value) AS n_matching, max(coalesce(ds.k, 0)) AS k
     FROM (SELECT model_id, node_id, split_attribute, split_part(model_id, '_', 1) AS dataset FROM n
           WHERE split_attribute IS NOT NULL) i

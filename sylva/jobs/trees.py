@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from sylva.functions import sql_fragments as Q
 from sylva.operators import current as C
 from sylva.operators import features as Fe
+from sylva.operators.lines import review_records
 from sylva.operators.stats import WEIGHT
 from sylva.plans.depth_cut import accuracy_by_depth
-from sylva.plans.id3 import DECLARED_ORDER, GAIN, Id3Spec, fit_id3, grow_levels
+from sylva.plans.id3 import DECLARED_ORDER, GAIN, Id3Spec, fit_id3, grow_levels, q
 from sylva.plans.routing import predict_by_path
-from sylva.session import job_dir
+from sylva.session import job_dir, written
+from sylva.sources.csv import read_csv
 from sylva.sources.tables import read_domains, read_weather
+from sylva.sources.text import read_lines
 from sylva.jobs.reviews import split_features
 
 REVIEW_DEFAULT_LABEL = "false"
@@ -35,7 +38,7 @@ def review_training_rows(
     return split_features(spark, data_dir, keep, only, seed)
 
 
-def _review_tree(
+def review_tree(
     spark: SparkSession,
     data_dir: str,
     name: str,
@@ -44,7 +47,9 @@ def _review_tree(
     output: str | None = None,
     seed: int = C.SPLIT_SEED,
     group_cols: tuple[str, ...] = (),
-    extra_domains: DataFrame | None = None,
+    domains: DataFrame | None = None,
+    infer: tuple[str, ...] = (),
+    weight: str | None = None,
     rows: DataFrame | None = None,
     max_levels: int | None = None,
     progress_dir: str | None = None,
@@ -53,25 +58,23 @@ def _review_tree(
     keep = list(group_cols) + [a for a in attributes if a not in Fe.REVIEW_ATTRIBUTES]
     if rows is None:
         rows = review_training_rows(spark, data_dir, seed, keep, only="train")
-    train = rows.where(F.col("split") == "train")
-    domains = read_domains(spark, data_dir, "reviews")
-    if extra_domains is not None:
-        domains = domains.unionByName(extra_domains)
     spec = Id3Spec(
         attributes=attributes,
         target=Fe.REVIEW_TARGET,
-        domains=domains,
+        domains=read_domains(spark, data_dir, "reviews") if domains is None else domains,
+        infer=infer,
+        weight=weight,
         criterion=criterion,
         group_cols=group_cols,
         default_label=REVIEW_DEFAULT_LABEL,
         min_rows=min_rows,
     )
-    return fit_id3(train, spec, output or job_dir(spark, name), progress_dir, max_levels, source=f"{data_dir} seed {seed}")
+    return fit_id3(rows, spec, output or job_dir(spark, name), progress_dir, max_levels, source=f"{data_dir} seed {seed}")
 
 
 def train_review_tree(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = C.SPLIT_SEED) -> DataFrame:
     """The main job: an ID3 tree by information gain over the five review attributes."""
-    return _review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, output, seed)
+    return review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, output, seed)
 
 
 MIN_ROWS_TO_SPLIT = 50
@@ -81,34 +84,53 @@ def train_review_tree_min_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, min_rows: int = MIN_ROWS_TO_SPLIT
 ) -> DataFrame:
     """The main tree with a larger minimum node size: nodes under ``min_rows`` rows become leaves."""
-    return _review_tree(spark, data_dir, "review_tree_min_rows", Fe.REVIEW_ATTRIBUTES, GAIN, output, min_rows=min_rows)
+    return review_tree(spark, data_dir, "review_tree_min_rows", Fe.REVIEW_ATTRIBUTES, GAIN, output, min_rows=min_rows)
 
 
 def train_review_tree_declared_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Same job, but every node splits on its first unused attribute."""
-    return _review_tree(spark, data_dir, "review_tree_declared", Fe.REVIEW_ATTRIBUTES, DECLARED_ORDER, output)
+    return review_tree(spark, data_dir, "review_tree_declared", Fe.REVIEW_ATTRIBUTES, DECLARED_ORDER, output)
 
 
 def train_review_tree_no_rating(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Four-attribute variant without star rating."""
-    return _review_tree(spark, data_dir, "review_tree_no_rating", Fe.REVIEW_ATTRIBUTES_NO_RATING, GAIN, output)
+    return review_tree(spark, data_dir, "review_tree_no_rating", Fe.REVIEW_ATTRIBUTES_NO_RATING, GAIN, output)
 
 
 def train_review_tree_with_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Product category as a sixth attribute; its domain is the categories seen in training."""
-    rows = review_training_rows(spark, data_dir, keep=["product_category"], only="train")
-    categories = (
-        rows.where(F.col("split") == "train")
-        .select(F.lit("product_category").alias("attribute"), F.lit(5).alias("position"), F.col("product_category").alias("value"))
-        .distinct()
-    )
     attrs = [*Fe.REVIEW_ATTRIBUTES, "product_category"]
-    return _review_tree(spark, data_dir, "review_tree_category", attrs, GAIN, output, extra_domains=categories, rows=rows)
+    return review_tree(spark, data_dir, "review_tree_category", attrs, GAIN, output, infer=("product_category",))
+
+
+def train_tree_from_landing_files(
+    spark: SparkSession, landing_dir: str, domains: DataFrame, output: str | None = None, seed: int = C.SPLIT_SEED
+) -> DataFrame:
+    """The main tree trained straight from tab-separated landing files.
+
+    Repeated headers and blank lines are skipped; every other line is one record, repeats
+    included. ``domains`` holds the declared ``attribute, value`` rows.
+    """
+    features = Fe.featurize_reviews(review_records(read_lines(spark, landing_dir)), keep=["review_id"])
+    train = features.where(C.keyed_split(seed=seed) == "train")
+    return review_tree(spark, landing_dir, "landing_tree", Fe.REVIEW_ATTRIBUTES, GAIN, output, seed, rows=train, domains=domains)
+
+
+def train_tree_from_csv(spark: SparkSession, csv_dir: str, target: str, output: str | None = None) -> DataFrame:
+    """A tree for column ``target`` of headered CSV files, with every other column as an attribute.
+
+    Attributes stand in header order and take the values seen in training as their domains.
+    Empty fields are NULL; rows without a target are left out.
+    """
+    table = read_csv(spark, csv_dir)
+    rows = table.select(*[F.when(q(c) != "", q(c)).alias(c) for c in table.columns])
+    spec = Id3Spec(attributes=[c for c in table.columns if c != target], target=target)
+    return fit_id3(rows, spec, output or job_dir(spark, "csv_tree"), source=csv_dir)
 
 
 def train_trees_per_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One tree per product category, all grown together in one level-wise job."""
-    return _review_tree(
+    return review_tree(
         spark, data_dir, "review_trees_per_category", Fe.REVIEW_ATTRIBUTES, GAIN, output, group_cols=("product_category",)
     )
 
@@ -135,10 +157,10 @@ def resume_review_tree_training(
     """
     out = output or job_dir(spark, "review_tree_resumed")
     progress = f"{out}_progress"
-    first = _review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, out, max_levels=levels_before_stop, progress_dir=progress)
+    first = review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, out, max_levels=levels_before_stop, progress_dir=progress)
     if first is not None:
         return first
-    return _review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, out, progress_dir=progress)
+    return review_tree(spark, data_dir, "review_tree", Fe.REVIEW_ATTRIBUTES, GAIN, out, progress_dir=progress)
 
 
 # -- evaluation --------------------------------------------------------------
@@ -147,12 +169,28 @@ def _test_rows(spark: SparkSession, data_dir: str, keep: list[str] | None = None
     return review_training_rows(spark, data_dir, keep=keep, only="test")
 
 
+def combinations(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of ``columns`` and the label with its number of rows.
+
+    Rows with equal features end at one leaf, so only the few combinations are routed.
+    """
+    return rows.groupBy(*columns, Fe.REVIEW_TARGET).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
+def held_out_accuracy(tree: DataFrame, test: DataFrame, attributes: list[str]) -> DataFrame:
+    """One row: ``n_leaves`` of ``tree``, and ``n_test``, ``n_correct`` and ``accuracy`` on weighted test rows."""
+    leaves = tree.agg(F.count_if(F.col("split_attribute").isNull()).alias("n_leaves"))
+    right = F.when(F.col("prediction") == F.col(Fe.REVIEW_TARGET), F.col(WEIGHT)).otherwise(0)
+    sums = predict_by_path(test, tree, attributes).agg(
+        F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("n_test"), F.coalesce(F.sum(right), F.lit(0)).alias("n_correct")
+    )
+    return leaves.crossJoin(sums).withColumn("accuracy", F.try_divide("n_correct", "n_test"))  # one row each
+
+
 def evaluate_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the train split, score the test split, count (target, prediction)."""
     tree = train_review_tree(spark, data_dir)
-    # Rows with equal features end at one leaf: only their few combinations are routed.
-    rows = _test_rows(spark, data_dir).groupBy(*Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET).agg(F.count(F.lit(1)).alias(WEIGHT))
-    scored = predict_by_path(rows, tree, Fe.REVIEW_ATTRIBUTES)
+    scored = predict_by_path(combinations(_test_rows(spark, data_dir), *Fe.REVIEW_ATTRIBUTES), tree, Fe.REVIEW_ATTRIBUTES)
     return scored.groupBy(Fe.REVIEW_TARGET, "prediction").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
@@ -179,11 +217,9 @@ def compare_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's test reviews scored by that category's own tree."""
     trees = train_trees_per_category(spark, data_dir)
-    test = _test_rows(spark, data_dir, ["product_category"])
+    test = combinations(_test_rows(spark, data_dir, ["product_category"]), "product_category", *Fe.REVIEW_ATTRIBUTES)
     scored = predict_by_path(test, trees, Fe.REVIEW_ATTRIBUTES, group_cols=["product_category"])
-    return scored.groupBy("product_category", Fe.REVIEW_TARGET, "prediction").agg(
-        F.count(F.lit(1)).cast("bigint").alias(WEIGHT)
-    )
+    return scored.groupBy("product_category", Fe.REVIEW_TARGET, "prediction").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def tree_accuracy_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,21 +243,12 @@ def tree_accuracy_by_min_rows(spark: SparkSession, data_dir: str, sizes: tuple[i
     Smaller nodes become leaves. The reviews are read and compressed to weighted attribute
     combinations once for all trees; the few combinations then stand for the test rows.
     """
-    features = [*Fe.REVIEW_ATTRIBUTES, Fe.REVIEW_TARGET]
-    stored = job_dir(spark, "split_features")
-    review_training_rows(spark, data_dir).select("split", *features).write.parquet(stored)
-    rows = spark.read.parquet(stored)
-    test = rows.where(F.col("split") == "test").groupBy(*features).agg(F.count(F.lit(1)).alias(WEIGHT))
+    rows = written(combinations(review_training_rows(spark, data_dir), "split", *Fe.REVIEW_ATTRIBUTES), "split_features")
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     found = None
     for size in sizes:
-        tree = _review_tree(spark, data_dir, f"review_tree_min_{size}", Fe.REVIEW_ATTRIBUTES, rows=rows, min_rows=size)
-        leaves = tree.agg(F.count_if(F.col("split_attribute").isNull()).alias("n_leaves"))
-        scored = predict_by_path(test, tree, Fe.REVIEW_ATTRIBUTES)
-        right = F.when(F.col("prediction") == F.col(Fe.REVIEW_TARGET), F.col(WEIGHT)).otherwise(0)
-        sums = scored.agg(F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("n_test"), F.coalesce(F.sum(right), F.lit(0)).alias("n_correct"))
-        one = leaves.crossJoin(sums).select(  # one row each
-            F.lit(size).alias("min_rows"), "n_leaves", "n_test", "n_correct", F.try_divide("n_correct", "n_test").alias("accuracy")
-        )
+        tree = review_tree(spark, data_dir, f"review_tree_min_{size}", Fe.REVIEW_ATTRIBUTES, rows=train, min_rows=size, weight=WEIGHT)
+        one = held_out_accuracy(tree, test, Fe.REVIEW_ATTRIBUTES).select(F.lit(size).alias("min_rows"), "*")
         found = one if found is None else found.union(one)
     return found
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_SEED = 42
@@ -33,6 +33,11 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def key_digest(key: str = "review_id", seed: int = SPLIT_SEED) -> Column:
+    """The first 8 hex digits of the MD5 of ``key + ':' + seed``."""
+    return F.substring(F.md5(F.concat(F.col(key), F.lit(f":{seed}"))), 1, 8)
+
+
 def keyed_split(
     key: str = "review_id", seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION
 ):
@@ -43,8 +48,7 @@ def keyed_split(
     version of a review lands in the same split, whatever the partitioning.
     """
     bound = format(int(train_fraction * (1 << 32)), "08x")
-    digest = F.md5(F.concat(F.col(key), F.lit(f":{seed}")))
-    return F.when(F.substring(digest, 1, 8) < F.lit(bound), F.lit("train")).otherwise(F.lit("test"))
+    return F.when(key_digest(key, seed) < F.lit(bound), F.lit("train")).otherwise(F.lit("test"))
 
 
 def random_split(train_fraction: float = TRAIN_FRACTION, seed: int | None = None):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions import encoders as E
+from sylva.sources.tables import REVIEW_FILE_COLUMNS
 
 HEADER_PREFIX = "marketplace"
 FIELD_COUNT = 15
@@ -40,6 +41,16 @@ def parse_review_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     return lines.select(*keep, *[F.get(parts, i).alias(name) for name, i in LINE_FIELDS.items()])
 
 
+def review_records(lines: DataFrame) -> DataFrame:
+    """Every line but headers and blank ones as a full review record; missing fields are empty text.
+
+    Blank lines hold nothing but spaces, tabs and carriage returns. Fields past the last column are ignored.
+    """
+    records = filter_header_lines(lines).where(~F.col("value").rlike(r"^[ \t\r]*\z"))
+    columns = [F.coalesce(F.get(fields(), i), F.lit("")).alias(name) for i, name in enumerate(REVIEW_FILE_COLUMNS)]
+    return records.select(*columns)
+
+
 def encode_parsed_lines(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The strict alternative encoding of parsed line fields."""
     keep = ["file_name", "line_no"] if keep is None else keep

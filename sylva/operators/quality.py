@@ -104,16 +104,16 @@ def approx_quartiles(lengths: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select(WEIGHT, *[F.col("qs")[i].cast("int").alias(f"q{i + 1}") for i in range(3)])
 
 
-def quartile_buckets(reviews: DataFrame, quartiles: DataFrame, keep: Sequence[str], body: str = "review_body") -> DataFrame:
-    """Bucket each body's word count into 'Q1'..'Q4' by data-driven quartiles.
+def length_bucket(words: Column, quartiles: DataFrame) -> Column:
+    """'Q1' to 'Q4' by the one-row frame ``quartiles``, whose values enter as scalar subqueries; NULL stays NULL."""
+    q1, q2, q3 = (quartiles.select(c).scalar() for c in ("q1", "q2", "q3"))
+    return F.when(words <= q1, "Q1").when(words <= q2, "Q2").when(words <= q3, "Q3").when(words.isNotNull(), "Q4")
 
-    ``quartiles`` is a one-row frame; its values enter the row-wise
-    expression as scalar subqueries, so no join with the data is planned.
-    """
+
+def quartile_buckets(reviews: DataFrame, quartiles: DataFrame, keep: Sequence[str], body: str = "review_body") -> DataFrame:
+    """Bucket each body's word count into 'Q1'..'Q4' by data-driven quartiles."""
     w = F.when(F.col(body).isNotNull(), word_count(body)).cast("int")
-    q1, q2, q3 = (quartiles.select(c).scalar() for c in ("q1", "q2", "q3"))
-    bucket = F.when(w.isNull(), F.lit(None)).when(w <= q1, "Q1").when(w <= q2, "Q2").when(w <= q3, "Q3").otherwise("Q4")
-    return reviews.select(*keep, w.alias("words"), bucket.alias("bucket"))
+    return reviews.select(*keep, w.alias("words"), length_bucket(w, quartiles).alias("bucket"))
 
 
 def infer_domains(df: DataFrame, attributes: Sequence[str]) -> DataFrame:

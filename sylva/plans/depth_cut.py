@@ -23,8 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sylva.operators.joins import bounded_broadcast
 from sylva.plans.id3 import q
-from sylva.plans.routing import bounded_broadcast, route_by_path, text_values
+from sylva.plans.routing import route_by_path, text_values
 
 _TARGET = "_target"
 _N = "_n"

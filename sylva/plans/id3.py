@@ -23,7 +23,7 @@ the driver: the tree stays a DataFrame and is written once as a node table
     path, parent_path, depth, branch_value, split_attribute, label, n_rows
 
 where ``path`` is ``''`` for the root and ``parent path + '/' + attribute +
-'=' + value`` below it.
+'=' + value`` below it (see ``child_path`` for values that look like a path).
 """
 
 from __future__ import annotations
@@ -56,23 +56,38 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def child_path(path: Column, attribute: Column, value: Column) -> Column:
+    """The path of the child that ``value`` leads to; different branches never share one.
+
+    A ``/`` that starts something like a further step (``/y=``) inside a value gets a
+    backslash, and backslashes before it or at the value's end are doubled. Other values
+    stand as they are.
+    """
+    text = F.regexp_replace(F.regexp_replace(value, r"(\\*)(/[^/]*=)", r"$1$1\\$2"), r"(\\+)\z", "$1$1")
+    return F.concat(path, F.lit("/"), attribute, F.lit("="), text)
+
+
 @dataclass
 class Id3Spec:
     """What to learn and how.
 
     ``domains`` holds ``attribute, value`` (text) rows: the declared values of
-    each attribute, one child per value. ``default_label`` labels empty
-    nodes. ``group_cols`` grows one independent tree per group.
+    each attribute, one child per value. Attributes in ``infer``, or all of them
+    without ``domains``, take their distinct values in the training rows instead.
+    ``default_label`` labels empty nodes. ``group_cols`` grows one independent
+    tree per group. ``weight`` names a column that says how many rows a row stands for.
     """
 
     attributes: Sequence[str]
     target: str
-    domains: DataFrame
+    domains: DataFrame | None = None
     criterion: str = GAIN
     group_cols: Sequence[str] = field(default_factory=tuple)
     default_label: str | None = None
     min_rows: int = 2
     decimals: int = 9
+    infer: Sequence[str] = ()
+    weight: str | None = None
 
     def __post_init__(self):
         if self.criterion not in (GAIN, DECLARED_ORDER):
@@ -205,11 +220,12 @@ class Id3Trainer:
     def _start(self, data: DataFrame) -> None:
         s = self.spec
         text_attrs = [q(a).cast("string").alias(a) for a in self.attrs]
-        rows = data.where(q(s.target).isNotNull()).select(*[q(g) for g in self.groups], *text_attrs, q(s.target))
+        weight = q(s.weight) if s.weight else F.lit(1)
+        rows = data.where(q(s.target).isNotNull()).select(*[q(g) for g in self.groups], *text_attrs, q(s.target), weight.alias(WEIGHT))
         # The only pass over the input: partial aggregation keeps hot keys
         # from reaching one task, and the result is bounded by the number of
         # distinct attribute combinations, not by the input size.
-        compressed = rows.groupBy(*self.groups, *self.attrs, s.target).agg(F.count(F.lit(1)).alias(WEIGHT))
+        compressed = rows.groupBy(*self.groups, *self.attrs, s.target).agg(F.sum(WEIGHT).alias(WEIGHT))
         level0 = compressed.select(
             *self.groups, F.lit("").alias("path"), F.array().cast("array<string>").alias("used"), *self.attrs, s.target, WEIGHT
         )
@@ -234,20 +250,25 @@ class Id3Trainer:
         return F.expr(f"CASE split_attribute {whens} END") if self.attrs else F.lit(None).cast("string")
 
     def _domains(self) -> DataFrame:
-        """Declared values per attribute, deduplicated once per run and kept with the progress."""
+        """Declared and inferred values per attribute, collected once per run and kept with the progress."""
         path = f"{self.dir}/domains"
         if "domains" not in self.schemas and not committed(self.spark, path):
-            declared = self.spec.domains.select(
-                F.col("attribute").alias("split_attribute"), F.col("value").cast("string").alias("value")
-            ).distinct()
-            self.schemas["domains"] = write_parquet(declared, path)
+            declared = self.spec.domains
+            inferred = self.attrs if declared is None else self.spec.infer
+            values = self.spark.createDataFrame([], "attribute string, value string")
+            if declared is not None:
+                values = declared.select("attribute", F.col("value").cast("string").alias("value"))
+            if inferred:
+                seen = F.inline(F.array(*[F.struct(F.lit(a).alias("attribute"), q(a).alias("value")) for a in inferred]))
+                values = values.union(self._rows(0).select(seen).where("value IS NOT NULL"))
+            self.schemas["domains"] = write_parquet(values.distinct().withColumnRenamed("attribute", "split_attribute"), path)
         return read_parquet(self.spark, path, self.schemas.get("domains"))
 
     def _children(self, internal: DataFrame, level: int) -> DataFrame:
         """One node of ``level`` per declared value of each split node's attribute."""
         return internal.join(self._domains(), "split_attribute").select(
             *self.groups,
-            F.concat(F.col("path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.col("value")).alias("path"),
+            child_path(F.col("path"), F.col("split_attribute"), F.col("value")).alias("path"),
             F.col("path").alias("parent_path"),
             F.lit(level).alias("depth"),
             F.col("value").alias("branch_value"),
@@ -351,7 +372,7 @@ class Id3Trainer:
             .join(self._domains(), ["split_attribute", "value"], "left_semi")
             .select(
                 *self.groups,
-                F.concat(F.col("path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.col("value")).alias("path"),
+                child_path(F.col("path"), F.col("split_attribute"), F.col("value")).alias("path"),
                 F.array_append("used", F.col("split_attribute")).alias("used"),
                 *self.attrs,
                 s.target,
@@ -477,7 +498,7 @@ def fit_id3(
 
 def _run_dir(spark: SparkSession, spec: Id3Spec, progress_dir: str, source: str) -> str:
     """The folder of the last run if it stopped early and had the same settings, else a new one."""
-    names = ("attributes", "target", "criterion", "group_cols", "default_label", "min_rows", "decimals")
+    names = ("attributes", "target", "criterion", "group_cols", "default_label", "min_rows", "decimals", "infer", "weight")
     settings = json.dumps([source, *(str(getattr(spec, n)) for n in names)])
     run = 0
     while committed(spark, f"{progress_dir}/run-{run}/settings"):

@@ -22,22 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylva.plans.id3 import q
-
-
-# Node tables up to this many rows are broadcast to every task. Each row is a
-# few short strings, so the bound keeps a broadcast to tens of megabytes.
-MAX_BROADCAST_NODES = 200_000
-
-
-def bounded_broadcast(nodes: DataFrame, max_rows: int = MAX_BROADCAST_NODES) -> DataFrame:
-    """Broadcast ``nodes`` when its row count is within ``max_rows``.
-
-    The count is checked at run time (one small job); a larger table is left
-    to the planner, which joins by shuffle with skew handling.
-    """
-    return F.broadcast(nodes) if nodes.limit(max_rows + 1).count() <= max_rows else nodes
-
+from sylva.operators.joins import bounded_broadcast
+from sylva.plans.id3 import child_path, q
 
 def _lookup(key: Column, columns: Mapping[str, Column]) -> Column:
     out = None
@@ -73,7 +59,7 @@ def route_by_path(
     state = rows.withColumn("_path", F.lit(""))
     for _ in range(max_depth):
         state = state.join(internal, [*groups, "_path"], "left")
-        step = F.concat(F.col("_path"), F.lit("/"), F.col("_split"), F.lit("="), _lookup(F.col("_split"), values))
+        step = child_path(F.col("_path"), F.col("_split"), _lookup(F.col("_split"), values))
         state = state.withColumn("_next", step).join(known, [*groups, "_next"], "left")
         state = state.withColumn("_path", F.when(F.col("_exists"), F.col("_next")).otherwise(F.col("_path")))
         state = state.drop("_split", "_next", "_exists")
@@ -106,40 +92,19 @@ def predict_by_path(
 
 # -- saved trees keyed by node id ------------------------------------------
 
-MAX_MODELS_PER_PASS = 10000
-
-
-def _model_roots(nodes: DataFrame) -> list[list[tuple[str, int]]]:
-    """Root ``(model_id, node_id)`` pairs, in chunks of at most ``MAX_MODELS_PER_PASS``.
-
-    Model tables are small metadata, streamed to the driver partition by
-    partition; chunking keeps each routing plan's literal bounded.
-    """
-    chunks: list[list[tuple[str, int]]] = [[]]
-    roots = nodes.where(F.col("parent_id").isNull()).select("model_id", "node_id").orderBy("model_id", "node_id")
-    for r in roots.toLocalIterator():
-        if len(chunks[-1]) >= MAX_MODELS_PER_PASS:
-            chunks.append([])
-        chunks[-1].append((r["model_id"], int(r["node_id"])))
-    return [c for c in chunks if c]
-
-
 def route_saved(
     rows: DataFrame,
     nodes: DataFrame,
     values: Mapping[str, Column],
     keep: Sequence[str],
-) -> DataFrame | None:
+) -> DataFrame:
     """Route every row through every model: ``keep..., model_id, node_id, at_leaf, label``.
 
     ``nodes`` is a saved node table (``model_id, node_id, parent_id,
-    branch_value, split_attribute, label``). Returns None when it has no root.
+    branch_value, split_attribute, label``). Without a root there are no rows.
     """
     depth = nodes.agg(F.max("depth")).first()[0]
-    chunks = _model_roots(nodes)
     nodes = bounded_broadcast(nodes)
-    if not chunks:
-        return None
     internal = nodes.where(F.col("split_attribute").isNotNull()).select(
         "model_id", "node_id", F.col("split_attribute").alias("_split")
     )
@@ -151,17 +116,14 @@ def route_saved(
     final = nodes.select("model_id", "node_id", F.col("split_attribute").isNull().alias("at_leaf"), "label")
     base = rows.select(*keep, *[v.alias(f"_v_{i}") for i, v in enumerate(values.values())])
     lookup = {name: F.col(f"_v_{i}") for i, name in enumerate(values)}
-    out = None
-    for chunk in chunks:
-        roots = F.array(*[F.struct(F.lit(m).alias("model_id"), F.lit(n).alias("node_id")) for m, n in chunk])
-        state = base.select("*", F.inline(roots))
-        for _ in range(int(depth or 0)):
-            state = state.join(internal, ["model_id", "node_id"], "left").withColumn("_value", _lookup(F.col("_split"), lookup))
-            state = state.join(edges, ["model_id", "node_id", "_value"], "left")
-            state = state.withColumn("node_id", F.coalesce(F.col("_child"), F.col("node_id"))).drop("_split", "_value", "_child")
-        part = state.join(final, ["model_id", "node_id"], "left").select(*keep, "model_id", "node_id", "at_leaf", "label")
-        out = part if out is None else out.unionByName(part)
-    return out
+    # All roots, two short values per model, reach the rows as one scalar.
+    roots = nodes.where(F.col("parent_id").isNull()).agg(F.collect_list(F.struct("model_id", "node_id")).alias("roots"))
+    state = base.withColumn("_roots", roots.scalar()).select(*base.columns, F.inline("_roots"))
+    for _ in range(int(depth or 0)):
+        state = state.join(internal, ["model_id", "node_id"], "left").withColumn("_value", _lookup(F.col("_split"), lookup))
+        state = state.join(edges, ["model_id", "node_id", "_value"], "left")
+        state = state.withColumn("node_id", F.coalesce(F.col("_child"), F.col("node_id"))).drop("_split", "_value", "_child")
+    return state.join(final, ["model_id", "node_id"], "left").select(*keep, "model_id", "node_id", "at_leaf", "label")
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.entropy import entropy_from_sums, xlog2x
+from sylva.operators.stats import WEIGHT
 from sylva.plans.routing import ancestors
 
 
@@ -81,7 +82,7 @@ def validate_tree_model(nodes: DataFrame, domains: DataFrame) -> DataFrame:
     ).distinct()
     declared_size = declared.groupBy("dataset", "split_attribute").agg(F.count(F.lit(1)).alias("n_declared"))
     children = n.where(F.col("parent_id").isNotNull()).select(
-        "model_id", F.col("parent_id").alias("node_id"), F.col("branch_value").alias("child_value")
+        "model_id", F.col("parent_id").alias("node_id"), F.col("node_id").alias("child_id"), F.col("branch_value").alias("child_value")
     )
     internal = n.where(F.col("split_attribute").isNotNull()).select(
         "model_id", "node_id", "split_attribute", model_dataset().alias("dataset")
@@ -95,7 +96,7 @@ def validate_tree_model(nodes: DataFrame, domains: DataFrame) -> DataFrame:
         )
         .groupBy("model_id", "node_id", "dataset", "split_attribute")
         .agg(
-            F.count("child_value").alias("n_children"),
+            F.count("child_id").alias("n_children"),
             F.count_distinct("child_value").alias("n_distinct"),
             F.count_if(F.col("_declared")).alias("n_matching"),
         )
@@ -138,23 +139,26 @@ def validate_tree_model(nodes: DataFrame, domains: DataFrame) -> DataFrame:
 
 
 def leaf_coverage(routed: DataFrame) -> DataFrame:
-    """Per model: all routed rows, those ending at a leaf and those stuck at an internal node."""
+    """Per model: all routed rows, those ending at a leaf and those stuck at an internal node.
+
+    ``routed`` says in ``n_rows`` how many rows each of its rows stands for.
+    """
+    at_leaf = F.sum(F.when(F.col("at_leaf"), F.col(WEIGHT)).otherwise(0))
     return routed.groupBy("model_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if("at_leaf").cast("bigint").alias("n_at_leaf"),
-        F.count_if(~F.col("at_leaf")).cast("bigint").alias("n_stuck"),
+        F.sum(WEIGHT).alias(WEIGHT), at_leaf.alias("n_at_leaf"), (F.sum(WEIGHT) - at_leaf).alias("n_stuck")
     )
 
 
 def node_statistics(routed: DataFrame, nodes: DataFrame, target: str = "target") -> DataFrame:
     """Per node: rows reaching it, those with a true target, and the target's entropy.
 
-    Rows are first counted per stopping node (a small table), then those
+    ``routed`` says in ``n_rows`` how many rows each of its rows stands for.
+    They are first counted per stopping node (a small table), then those
     counts are added to every ancestor of the stopping node, so only the
     small counts table is expanded, never the rows.
     """
     stopped = routed.groupBy("model_id", "node_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(target)).alias("t")
+        F.sum(WEIGHT).alias("n"), F.sum(F.when(F.col(target), F.col(WEIGHT)).otherwise(0)).alias("t")
     )
     anc = ancestors(nodes).select("model_id", "node_id", "ancestor_id")
     reached = (

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sylva.operators.joins import bounded_broadcast
+
 
 def read_numbered_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Lines of the text files under ``path``: ``file_path, line_no, value`` (+ partition columns)."""
@@ -37,7 +39,11 @@ def read_numbered_lines(spark: SparkSession, path: str, schema: StructType | Non
         F.lit(0),
     )
     blocks = blocks.select("file_path", "_block", "_first", before.alias("_before"))
-    numbered = raw.join(blocks, ["file_path", "_block"])
+    numbered = raw.join(bounded_broadcast(blocks), ["file_path", "_block"])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn("line_no", line_no).drop("_block", "_pos", "_first", "_before")
 
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as column ``value``; only line feeds end a line."""
+    return spark.read.option("lineSep", "\n").text(path).select("value")

@@ -8,7 +8,7 @@ position; the header line of every file is skipped, never inferred from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ TSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "",
+    "lineSep": "\n",  # a carriage return is part of its field
 }
 
 
@@ -30,14 +31,23 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered TSV, one header line per file; NULL becomes an empty field."""
-    df.write.mode(mode).options(**TSV_OPTIONS).csv(path)
+    """Write ``df`` as headered TSV, one header line per file; NULL becomes an empty field.
+
+    Fields are written as they are, so they must hold neither tabs nor line feeds. Lines are
+    written as plain text, since a CSV writer would quote carriage returns; the first
+    row of every task, and so of every file, brings the header line with it.
+    """
+    line = F.concat_ws("\t", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns])
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the task
+    header = F.lit("\t".join(df.columns) + "\n")
+    lines = df.select(F.when(place == 0, F.concat(header, line)).otherwise(line).alias("value"))
+    lines.write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-independent hash sum over all columns, as one row."""
-    h = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in df.columns])
-    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h"))
+def fingerprint_columns(columns: list[str]) -> list[Column]:
+    """Aggregates over all rows: their count ``n`` and an order-independent hash sum ``h``."""
+    h = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in columns])
+    return [F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")]
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -45,5 +55,4 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
     Each side is reduced to one row with partial aggregation; no row moves.
     """
-    fa, fb = fingerprint(a).first(), fingerprint(b).first()
-    return fa["n"] == fb["n"] and fa["h"] == fb["h"]
+    return a.agg(*fingerprint_columns(a.columns)).first() == b.agg(*fingerprint_columns(b.columns)).first()

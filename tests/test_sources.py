@@ -15,6 +15,7 @@ ODD_ROWS = [
     ("2", None, "<br />café \U0001F600 日本"),
     ("3", "", "'single' and \"double\""),
     ("4", "  lead", None),
+    ("5", "a\rb", "ends with\r"),
 ]
 
 
