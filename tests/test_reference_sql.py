@@ -76,6 +76,7 @@ PAIRS = {
     "score_reviews_with_saved_tree": (models.score_reviews_with_saved_tree, models.SCORE_REVIEWS_WITH_SAVED_TREE_SQL),
     "score_weather_with_saved_tree": (models.score_weather_with_saved_tree, models.SCORE_WEATHER_WITH_SAVED_TREE_SQL),
     "stream_ingest_reviews": (streams.stream_ingest_reviews, streams.STREAM_INGEST_REVIEWS_SQL),
+    "stream_value_counts": (streams.stream_value_counts, reviews.VALUE_COUNTS_SQL),
     "stream_class_counts": (streams.stream_class_counts, streams.STREAM_CLASS_COUNTS_SQL),
     "stream_category_class_counts": (streams.stream_category_class_counts, streams.STREAM_CATEGORY_CLASS_COUNTS_SQL),
 }

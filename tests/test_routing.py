@@ -96,6 +96,8 @@ def test_validation_matches_sql_on_broken_models(spark):
         ("ok_e", 43, 41, 2, "p", None, "No", 1), ("ok_e", 44, 41, 2, "q", None, "No", 1),
         ("ok_f", 50, None, 0, None, None, "Yes", 5), ("ok_f", 51, None, 0, None, None, "No", 1), ("ok_f", 52, 99, 1, "p", None, "No", 1),
         ("ok_g", 60, None, 0, None, "x", None, 5), ("ok_g", 61, 60, 1, "p", None, "Yes", 3), ("ok_g", 62, 60, 1, "z", None, "No", 2),
+        ("ok_h", 70, None, 0, None, "x", None, 5), ("ok_h", 71, 70, 1, "p", None, "Yes", 3), ("ok_h", 72, 70, 1, "q", None, "No", 2),
+        ("ok_h", 73, 70, 1, None, None, "No", 0),
     ]
     domains = [("ok", "x", 0, "p"), ("ok", "x", 1, "q")]
     n_df = spark.createDataFrame(nodes, TREE_NODE_SCHEMA)
@@ -107,4 +109,4 @@ def test_validation_matches_sql_on_broken_models(spark):
     want = rows_of_duckdb(con, M.VALIDATE_TREE_MODEL_SQL)
     assert got == want
     valid = {r[0]: r[3] for r in got}
-    assert valid == {"ok_a": True, "ok_b": False, "ok_c": False, "ok_d": False, "ok_e": False, "ok_f": False, "ok_g": False}
+    assert valid == {"ok_a": True, "ok_b": False, "ok_c": False, "ok_d": False, "ok_e": False, "ok_f": False, "ok_g": False, "ok_h": False}
