@@ -3,7 +3,7 @@
 An address follows the longest rule that fits it. One without a rule shares the fate of
 its aliases: addresses linked by redirects, canonical links or a common canonical form are
 one page, and the page is blocked if a rule blocks any of its addresses and none allows
-one. DataFrame operations only.
+one. Addresses that occur only as the target of a link count as well. DataFrame operations only.
 """
 
 from __future__ import annotations
@@ -51,26 +51,35 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataF
     without ``://`` have an empty host and path, no aliases, and are allowed.
     """
     ordered = sorted(rules, key=lambda r: -len(r[1] + r[2]))
-    rule, ruled = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for verdict, host, path in reversed(ordered):
-        fits = F.concat(F.lit("."), F.col("host")).endswith(f".{host}") & F.col("path").startswith(path)
-        rule = F.when(fits, F.lit(host + path)).otherwise(rule)
-        ruled = F.when(fits, F.lit(verdict)).otherwise(ruled)
+
+    def fitting(host: Column, path: Column) -> tuple[Column, Column]:
+        rule, ruled = F.lit(None).cast("string"), F.lit(None).cast("string")
+        for verdict, rule_host, rule_path in reversed(ordered):
+            fits = F.concat(F.lit("."), host).endswith(f".{rule_host}") & path.startswith(rule_path)
+            rule = F.when(fits, F.lit(rule_host + rule_path)).otherwise(rule)
+            ruled = F.when(fits, F.lit(verdict)).otherwise(ruled)
+        return rule, ruled
 
     def link(pattern: str) -> Column:
         target = F.regexp_extract(F.coalesce("html", F.lit("")), pattern, 1)
-        return F.when(target.contains("://"), canonical_form(target))
+        return F.when(target.contains("://"), target)
 
-    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical_form(F.col("url")).alias("page"), link(REDIRECT).alias("redirect"), link(CANONICAL).alias("canonical"))
+    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical_form(F.col("url")).alias("page"), F.array(link(REDIRECT), link(CANONICAL)).alias("targets"))
+    rule, ruled = fitting(F.col("host"), F.col("path"))
     judged = stored(parsed.withColumns({"rule": rule, "ruled": ruled}), "urls")
 
-    links = judged.where("host <> ''")
-    links = links.select(F.col("page").alias("a"), F.col("redirect").alias("b")).union(links.select("page", "canonical"))
-    component = connected_components(links.where("b is not null")).toDF("page", "component")
-    judged = judged.join(component, "page", "left").withColumn("component", F.coalesce("component", "page"))
-    aliases = judged.where("host <> ''").groupBy("component").agg(
+    addresses = judged.where("host <> ''")
+    links = addresses.select("page", F.explode("targets").alias("target")).where("target is not null")
+    target = F.col("target")
+    links = stored(links.select("page", canonical_form(target).alias("other"), fitting(host_of(target), path_of(target))[1].alias("ruled")), "links")
+    component = connected_components(links.select(F.col("page").alias("a"), F.col("other").alias("b"))).toDF("page", "component")
+
+    def with_component(rows: DataFrame) -> DataFrame:
+        return rows.join(component, "page", "left").withColumn("component", F.coalesce("component", "page"))
+
+    aliases = with_component(addresses.select("page", "ruled").union(links.select("other", "ruled"))).groupBy("component").agg(
         F.bool_or(F.col("ruled") == "block").alias("blocked"), F.bool_or(F.col("ruled") == "allow").alias("allowed")
     )
-    judged = judged.join(aliases.where("blocked and not coalesce(allowed, false)"), "component", "left")
+    judged = with_component(judged).join(aliases.where("blocked and not coalesce(allowed, false)"), "component", "left")
     passed_on = F.when(F.col("blocked") & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", passed_on).alias("verdict"))

@@ -85,6 +85,18 @@ def test_urls(spark):
     assert judge_urls(df.limit(0), rules).count() == 0
 
 
+def test_blocks_reach_pages_through_targets_that_are_no_pages(spark):
+    def refresh(url):
+        return f'<meta http-equiv="refresh" content="0; url={url}">'
+
+    rows = [(1, "http://a.org/1", refresh("http://www.bad.org/x/1")), (2, "http://a.org/2", refresh("http://ok.bad.org/x/2")), (3, "http://a.org/3", refresh("http://c.org/3"))]
+    rows += [(4, "http://d.org/4", '<link rel="canonical" href="http://a.org/1">')]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = [("block", "bad.org", "/x/"), ("allow", "ok.bad.org", "/x/")]
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in judge_urls(df, rules).collect()}
+    assert got == {1: (None, "block"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "block")}
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(3)
     points = np.repeat(rng.normal(size=(900, 8)) * rng.uniform(0.5, 2, (900, 1)), 2, axis=0)
