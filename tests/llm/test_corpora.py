@@ -11,7 +11,7 @@ from sylva.llm.mixing import block_quotas, capped_targets, mix_sources, mixed_te
 from sylva.llm.nearest import VantageTree, nearest_vectors
 from sylva.llm.packing import fill_sequences, pack_sequences, tokenized_pieces
 from sylva.llm.quality import fit_quality_model, score_quality
-from sylva.llm.urls import judge_urls
+from sylva.llm.urls import judge_urls, resolved
 
 
 def test_targets_and_quotas():
@@ -97,6 +97,34 @@ def test_blocks_reach_pages_through_targets_that_are_no_pages(spark):
     assert got == {1: (None, "block"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "block")}
 
 
+def test_links_in_any_form(spark):
+    bad = [
+        '<link href="http://bad.org/x" rel="canonical">',
+        "<LINK title='a > b' HREF = '/x/1'\n rel='nofollow canonical' />",
+        "<link rel=canonical href=x/2>",
+        '<meta content="0; URL=\'../x/3\'" http-equiv=Refresh>',
+        '<meta http-equiv="refresh" content="5;url=//bad.org/x?a=1&amp;b=2">',
+        '<base href="/x/"><p><link rel="canonical" href="4">',
+    ]
+    good = [
+        '<!-- <link rel="canonical" href="/x/1"> -->',
+        '<link rel="stylesheet" href="/x/canonical">',
+        '<meta http-equiv="refresh" content="30">',
+        '<link rel="canonical" href="mailto:x@bad.org">',
+        '<link rel="canonical" title="href=/x/1" href="/y">',
+        "<script>'<link rel=canonical href=/x/1>'</script>",
+    ]
+    folder = {2: "http://bad.org/", 3: "http://bad.org/a/b/", 0: "http://other.org/", 4: "http://other.org/"}
+    rows = [(i, f"{folder.get(i, 'http://bad.org/')}page{i}", html) for i, html in enumerate(bad + good)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(df, [("block", "bad.org", "/x"), ("block", "bad.org", "/a/x/")]).collect()}
+    assert got == {i: "block" if i < len(bad) else "allow" for i in range(len(rows))}
+    cases = {"g": "http://a/b/c/g", "./g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g", "?y": "http://a/b/c/d;p?y", "": "http://a/b/c/d;p?q"}
+    cases |= {"..": "http://a/b/", "../../../g": "http://a/g", "g?y/../x": "http://a/b/c/g?y/../x", "http://z/a/./b": "http://z/a/b", "mailto:a": None}
+    df = spark.createDataFrame([(t,) for t in cases], "target string")
+    assert {r[0]: r[1] for r in df.select("target", resolved(F.col("target"), F.lit("http://a/b/c/d;p?q"))).collect()} == cases
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(3)
     points = np.repeat(rng.normal(size=(900, 8)) * rng.uniform(0.5, 2, (900, 1)), 2, axis=0)
