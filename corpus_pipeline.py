@@ -23,6 +23,11 @@ from sylva.llm.quality import fit_quality_model, score_quality
 from sylva.llm.queries import tokenizer_file
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key`` in their order, since ids can repeat or be null. Written, so that it is stable."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a quality score below 0.3, learned from the table ``labels``."""
     labels = read_columns(spark, sf_dir, "labels", "doc_id", "quality").withColumnRenamed("quality", "label")
@@ -31,9 +36,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    kept = stored(similarity_classes(docs).where("doc_id = component_id").select("doc_id"), "kept")
-    return rows_with_ids(docs, kept, "doc_id").select(docs.columns)
+    """Keep one row of every group of near duplicates: the one with the smallest id, null last."""
+    by_id = docs.withColumn("place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "place")
+    keyed = with_row_keys(by_id.drop("place"))  # keys in the order of ids
+    groups = similarity_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")), "kept")
+    return rows_with_ids(keyed, kept, "row_key").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +52,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give sources the weights 5, 2 and 1 in turn; a document can come up to three times."""
-    mixed = mixed_texts(docs, mix_sources(docs, weights=(5, 2, 1)))
+    keyed = with_row_keys(docs)
+    mixed = mixed_texts(keyed, mix_sources(keyed, weights=(5, 2, 1), key="row_key"), key="row_key")
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

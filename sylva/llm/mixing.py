@@ -53,19 +53,27 @@ def block_quotas(targets: Sequence[float], blocks: int) -> list[int]:
 
 
 def mix_sources(
-    documents: DataFrame, weights: Sequence[float], passes: int = 3, block_words: int = 32, shard_rows: int = 20_000, seed: int = 0
+    documents: DataFrame,
+    weights: Sequence[float],
+    passes: int = 3,
+    block_words: int = 32,
+    shard_rows: int = 20_000,
+    seed: int = 0,
+    key: str = "doc_id",
 ) -> DataFrame:
     """How many words a mix as large as ``documents`` takes from each document.
 
     ``documents`` has ``doc_id``, ``source`` and ``text``. ``weights`` belong to the sources
-    in code-point order, null last, and repeat. Returns ``doc_id``, ``size`` (its words; 0
+    in code-point order, null last, and repeat. Returns ``key`` (a column that tells rows
+    apart where ids repeat or are null), ``size`` (its words; 0
     for a null text), ``source_size``, ``target`` (its source's words in the mix) and
     ``taken``, up to ``passes`` times its size: whole copies, then the document's first
-    words. Rows with equal ids share one place in the order. The same input, weights and
+    words. The order depends on ids and texts, not on ``key``: the same input, weights and
     seed give the same mix. Source totals, one row per source, go through the driver.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sized = stored(documents.select("doc_id", "source", size), "sizes")
+    content = F.xxhash64("text").alias("content")
+    sized = stored(documents.select(F.col(key).alias("key"), "doc_id", "source", size, content), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     words = [r["words"] for r in totals]
@@ -75,8 +83,12 @@ def mix_sources(
     sources = documents.sparkSession.createDataFrame(rows, "source string, source_size long, target double, blocks long")
     sources = F.broadcast(sources.withColumnRenamed("source", "of"))
 
+    def place(seed: int) -> Column:
+        """A seeded number per id; rows without an id are told apart by their texts."""
+        return F.when(F.col("doc_id").isNull(), F.xxhash64("content", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+
     shards = -(-sum(r["n"] for r in totals) // shard_rows) or 1
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    sized = sized.withColumn("shard", F.pmod(place(seed), F.lit(shards)))
     shared = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).join(sources, F.col("source").eqNullSafe(F.col("of")))
     upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
 
@@ -87,22 +99,22 @@ def mix_sources(
     quota = F.least(quota, F.col("shard_size") * passes).cast("long").alias("quota")
     shared = shared.select(F.col("source").alias("of"), F.col("shard").alias("at"), "shard_size", "source_size", "target", quota)
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = Window.partitionBy("source", "shard").orderBy(place(seed + 1), "doc_id", "size", "content")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = sized.withColumn("begin", end - F.col("size"))
     placed = placed.join(shared, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("at")))
     whole = F.floor(F.col("quota") / F.greatest("shard_size", F.lit(1)))
     part = F.least(F.greatest(F.col("quota") - whole * F.col("shard_size") - F.col("begin"), F.lit(0)), F.col("size"))
-    return placed.select("doc_id", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken"))
+    return placed.select(F.col("key").alias(key), "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken"))
 
 
-def mixed_texts(documents: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_texts(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that ``mix`` takes: one row per copy, the last one cut after its last taken word.
 
-    ``doc_id`` must be unique. Documents without taken words are left out.
+    ``key`` names a column of both that is unique and never null. Documents without taken words are left out.
     """
-    taken = mix.where("taken > 0").select("doc_id", "size", "taken")
+    taken = mix.where("taken > 0").select(key, "size", "taken")
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.expr("taken % size"), F.lit("}+"))
     part = F.when(F.expr("taken % size > 0"), F.array(F.regexp_substr("text", first_words))).otherwise(F.array().cast("array<string>"))
     copies = F.concat(F.array_repeat("text", F.expr("int(taken div size)")), part)
-    return documents.join(taken, "doc_id").withColumn("text", F.explode(copies)).select(documents.columns)
+    return documents.join(taken, key).withColumn("text", F.explode(copies)).select(documents.columns)
