@@ -79,16 +79,17 @@ def mix_sources(
     words = [r["words"] for r in totals]
     targets = capped_targets(words, [weights[i % len(weights)] for i in range(len(words))], sum(words), passes)
     quotas = block_quotas(targets, round(sum(words) / block_words))
-    rows = [(r["source"], w, t, q) for r, w, t, q in zip(totals, words, targets, quotas, strict=True)]
-    sources = documents.sparkSession.createDataFrame(rows, "source string, source_size long, target double, blocks long")
+    # Every shard cuts its quota to whole blocks, so a source has no more shards than its own rows need.
+    rows = [(r["source"], w, t, q, -(-r["n"] // shard_rows)) for r, w, t, q in zip(totals, words, targets, quotas, strict=True)]
+    sources = documents.sparkSession.createDataFrame(rows, "source string, source_size long, target double, blocks long, shards long")
     sources = F.broadcast(sources.withColumnRenamed("source", "of"))
 
     def place(seed: int) -> Column:
         """A seeded number per id; rows without an id are told apart by their texts."""
         return F.when(F.col("doc_id").isNull(), F.xxhash64("content", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
 
-    shards = -(-sum(r["n"] for r in totals) // shard_rows) or 1
-    sized = sized.withColumn("shard", F.pmod(place(seed), F.lit(shards)))
+    sized = sized.join(F.broadcast(sources.select("of", "shards")), F.col("source").eqNullSafe(F.col("of")))
+    sized = sized.withColumn("shard", F.pmod(place(seed), F.col("shards"))).drop("of", "shards")
     shared = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).join(sources, F.col("source").eqNullSafe(F.col("of")))
     upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
 

@@ -35,6 +35,13 @@ def test_mixing(spark):
     assert mix_sources(df.limit(0), weights=(1,)).count() == 0
 
 
+def test_small_sources_keep_their_share(spark):
+    rows = [(i, "big" if i % 10 else "tiny", " ".join(["w"] * (50 if i % 10 else 5))) for i in range(2000)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 1), shard_rows=200)
+    got = mix.where("size = 5").agg(F.sum("taken"), F.max("target")).first()
+    assert got[1] == 3000 and got[1] - 32 <= got[0] <= got[1]
+
+
 def test_packing(spark):
     lengths = np.array([random.Random(i).randint(1, 4096) for i in range(2000)])
     sequence, offset = fill_sequences(lengths, 4096)
