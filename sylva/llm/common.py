@@ -93,7 +93,7 @@ def row_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(k).to_numpy() for k in keys]
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
         cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             part = batch.slice(start, end - start)

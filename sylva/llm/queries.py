@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.common import read_columns
+from sylva.llm.divergence import divergence_audit
 from sylva.llm.mixing import mix_sources
 from sylva.llm.near_duplicates import similarity_classes
 from sylva.llm.nearest import nearest_vectors
@@ -15,6 +16,7 @@ from sylva.llm.packing import pack_sequences, tokenized_pieces
 from sylva.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from sylva.llm.quality import fit_quality_model, score_quality
 from sylva.llm.repeated_passages import remove_repeated_passages
+from sylva.llm.simhash import simhash_components
 from sylva.llm.urls import judge_urls
 
 URL_RULES = [
@@ -90,6 +92,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20, factor=1.0)
 
 
+def close_fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and component of every document, linked at 4 or fewer differing bits."""
+    found = simhash_components(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between all sources of each language, and the terms that set each source apart."""
+    return divergence_audit(read_columns(spark, data_dir, "documents", "text", "lang", "source"))
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
