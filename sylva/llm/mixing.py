@@ -113,9 +113,13 @@ def mixed_texts(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> Da
     """The documents that ``mix`` takes: one row per copy, the last one cut after its last taken word.
 
     ``key`` names a column of both that is unique and never null. Documents without taken words are left out.
+    All columns of ``documents`` stay, whatever their names.
     """
-    taken = mix.where("taken > 0").select(key, "size", "taken")
+    taken = mix.where("taken > 0").select(F.col(key).alias("key"), "size", "taken")
+    rows = documents.select(F.struct("*").alias("document"))
+    text = F.col("document.text")
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.expr("taken % size"), F.lit("}+"))
-    part = F.when(F.expr("taken % size > 0"), F.array(F.regexp_substr("text", first_words))).otherwise(F.array().cast("array<string>"))
-    copies = F.concat(F.array_repeat("text", F.expr("int(taken div size)")), part)
-    return documents.join(taken, key).withColumn("text", F.explode(copies)).select(documents.columns)
+    part = F.when(F.expr("taken % size > 0"), F.array(F.regexp_substr(text, first_words))).otherwise(F.array().cast("array<string>"))
+    copies = F.concat(F.array_repeat(text, F.expr("int(taken div size)")), part)
+    mixed = rows.join(taken, F.col("document")[key] == F.col("key")).select("document", F.explode(copies).alias("mixed"))
+    return mixed.select(*((F.col("mixed") if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns))

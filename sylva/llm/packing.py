@@ -8,60 +8,99 @@ removed. Equal lengths are interchangeable, so a combination is reused while it
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.common import row_groups, sliced
+from sylva.llm.common import portioned, row_groups
 
 
-class TokenBytes(dict):
-    """Token ids of words as little-endian 32-bit integers. Emptied when full, so memory stays bounded."""
+class TokenBytes:
+    """Token ids of words as little-endian 32-bit integers, remembered in two generations.
 
-    LIMIT = 400_000
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    When the younger one is full it becomes the older, which is dropped. A word that is used
+    again moves to the younger, so frequent words stay and memory is bounded.
+    """
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+    MARK = "\ue000"  # stands between words that are tokenised together
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        found = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return found
+    def __init__(self, path: str, limit: int):
+        from tokenizers import Tokenizer
 
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.mark = self._encoded(self.MARK)
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct ``words``. All that are not remembered are tokenised as one text."""
+        if len(self.young) + len(words) > self.limit:
+            self.old, self.young = self.young, {}
+        new = []
+        for word in words:
+            if word not in self.young:
+                found = self.old.get(word)
+                if found is None and self.MARK in word:
+                    found = self._encoded(word).tobytes()
+                if found is None:
+                    new.append(word)
+                else:
+                    self.young[word] = found
+        if new:
+            ids, size = self._encoded(f" {self.MARK} ".join(new)), len(self.mark)
+            marks = np.flatnonzero(np.logical_and.reduce([ids[k : len(ids) - size + 1 + k] == each for k, each in enumerate(self.mark)]))
+            parts = map(slice, [0, *(4 * (marks + size)).tolist()], [*(4 * marks).tolist(), 4 * len(ids)])
+            self.young.update(zip(new, map(ids.tobytes().__getitem__, parts), strict=True))
+        return list(map(self.young.__getitem__, words))
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin (null: none)."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        known = self.words(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        held, begins = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        words, parts = coded.indices.to_numpy(), [np.empty(0, "<u4")]
+        for start in range(0, len(words), 1 << 20):
+            some = words[start : start + (1 << 20)]
+            ends = np.cumsum(sizes[some])
+            parts.append(held[np.repeat(begins[some] - ends + sizes[some], sizes[some]) + np.arange(ends[-1])])
+        ends = np.concatenate([[0], np.cumsum(sizes[words])])
+        return np.concatenate(parts), ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
 
 
 @cache
-def known_tokens(path: str) -> TokenBytes:
+def known_tokens(path: str, limit: int) -> TokenBytes:
     """One memory of words per worker process, so that its tasks share it."""
-    return TokenBytes(path)
+    return TokenBytes(path, limit)
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1, remembered: int = 600_000) -> DataFrame:
     """Token ids of every ``text`` and ``end_id``, cut into pieces of at most ``length`` ids.
 
     ``tokenizer`` is a tokenizer file that drops white space and never joins tokens across
-    it, so each word is tokenised once and remembered. Returns ``doc_id``, ``piece`` (from 0),
+    it, so each word is tokenised once and remembered: up to twice ``remembered`` words, some 200
+    bytes each, in every worker process. Returns ``doc_id``, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit). A null or
     empty text is ``end_id`` alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = known_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in sliced(batches):
+        known, end = known_tokens(tokenizer, remembered), np.array([end_id], "<u4").tobytes()
+        for batch in portioned(batches, 8 << 20):
+            found, bounds = known.ids(batch.column("text"))
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = known.ids(text.as_py() or "") + end
+            for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                ids = found[first:last].tobytes() + end
                 for piece, start in enumerate(range(0, len(ids) // 4, length)):
                     part = ids[start * 4 : (start + length) * 4]
                     rows.append((doc_id, piece, start, len(part) // 4, part))
@@ -134,12 +173,14 @@ def pack_sequences(pieces: DataFrame, documents: int, capacity: int = 4096, shar
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); further columns are
     carried along. ``documents`` is the number of packed documents: each has one piece that may
     be short, and a shard gets about ``shard_pieces`` of these. A shard leaves about one sequence
-    partly filled. Repeated rows are packed once each. An empty table gives an empty table.
+    partly filled. Repeated rows are packed once each; rows without an id are dealt out by all
+    that they hold. An empty table gives an empty table.
     """
     shards = max(1, -(-documents // shard_pieces))
     pieces = pieces.drop("sequence_id", "offset", "shard")
     schema = pieces.selectExpr("*", "0L as sequence_id", "0L as offset").schema
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64(*pieces.columns)).otherwise(F.xxhash64("doc_id", "piece"))
+    sharded = pieces.withColumn("shard", F.pmod(spread, F.lit(shards)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in row_groups(batches, ["shard"]):

@@ -8,6 +8,7 @@ that fit, turns its margins into scores.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,7 +54,8 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = 12_000, rounds: int =
     """Fit on ``labelled``: columns ``doc_id``, ``text`` and ``label`` (1 good, 0 bad).
 
     At most about ``max_rows`` rows are used, chosen by a hash of their id, so the fit costs
-    the same however many labels there are. Rows whose label is neither 0 nor 1 are ignored.
+    the same however many labels there are; one task does it, and the driver gets the weights alone.
+    Rows whose label is neither 0 nor 1 are ignored.
     With fewer than two rows of a class every text gets the share of label 1 (0.5 without labels).
     """
     labelled = labelled.where(F.col("label").isin(0, 1))
@@ -65,10 +67,19 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = 12_000, rounds: int =
             sets = pa.array([g.tobytes() for g in gram_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets, batch.column("label")], ["doc_id", "grams", "label"])
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, labels = [], [np.empty(0, np.int32)]
+        for batch in batches:
+            data, offsets = utf8_bytes(batch.column("grams"))
+            sets += [data[a:b].view(np.int32) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            labels.append(batch.column("label").to_numpy())
+        model = _fitted(sets, np.concatenate(labels), rounds, np.random.default_rng(seed))
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
     rows = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("label").cast("int").alias("label"))
-    table = rows.mapInArrow(grams, "doc_id long, grams binary, label int").toArrow().sort_by("doc_id")
-    sets = [np.frombuffer(g.as_buffer(), np.int32) for column in table.column("grams").chunks for g in column]
-    return _fitted(sets, table.column("label").to_numpy(), rounds, np.random.default_rng(seed))
+    rows = rows.mapInArrow(grams, "doc_id long, grams binary, label int")
+    found = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else _fitted([], np.empty(0, np.int32), rounds, np.random.default_rng(seed))
 
 
 def _fitted(sets: list[np.ndarray], labels: np.ndarray, rounds: int, rng: np.random.Generator) -> QualityModel:
@@ -90,12 +101,12 @@ def _fitted(sets: list[np.ndarray], labels: np.ndarray, rounds: int, rng: np.ran
     # Dual coordinate descent: each step solves one row's multiplier, between 0 and its cost, exactly.
     sign = np.where(good, 1.0, -1.0)
     cost = np.where(good, 0.5 * len(labels) / good.sum(), 0.5 * len(labels) / (~good).sum())
-    rows = [(s, ratio[s] / np.sqrt(max(len(s), 1))) for s in sets]
-    norms = [float(x @ x) + 1 for _, x in rows]
+    scales = [1 / np.sqrt(max(len(s), 1)) for s in sets]
+    norms = [float(np.square(ratio[s] * scale).sum()) + 1 for s, scale in zip(sets, scales, strict=True)]
     weights, bias, alpha = np.zeros(size), 0.0, np.zeros(len(labels))
     for _ in range(rounds):
         for i in rng.permutation(np.flatnonzero(~held)):
-            columns, x = rows[i]
+            columns, x = sets[i], ratio[sets[i]] * scales[i]
             slack = 1 - sign[i] * (weights[columns] @ x + bias)
             new = min(max(alpha[i] + slack / norms[i], 0.0), cost[i])
             if new != alpha[i]:
@@ -103,7 +114,7 @@ def _fitted(sets: list[np.ndarray], labels: np.ndarray, rounds: int, rng: np.ran
                 weights[columns] += step * x
                 bias += step
                 alpha[i] = new
-    margins = np.array([weights[rows[i][0]] @ rows[i][1] + bias for i in np.flatnonzero(held)])
+    margins = np.array([weights[sets[i]] @ ratio[sets[i]] * scales[i] + bias for i in np.flatnonzero(held)])
     slope, offset = _logistic(margins, good[held])
     return QualityModel(weights * ratio, bias, slope, offset)
 

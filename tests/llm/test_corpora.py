@@ -4,12 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sylva.llm.chat import escaped, format_conversations, learned_texts, read_turns, unescaped
 from sylva.llm.mixing import block_quotas, capped_targets, mix_sources, mixed_texts
 from sylva.llm.nearest import VantageTree, nearest_vectors
-from sylva.llm.packing import fill_sequences, pack_sequences, tokenized_pieces
+from sylva.llm.packing import TokenBytes, fill_sequences, pack_sequences, tokenized_pieces
 from sylva.llm.quality import fit_quality_model, score_quality
 from sylva.llm.urls import judge_urls, resolved
 
@@ -61,6 +62,20 @@ def test_packing(spark):
         assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [1]
     assert pack_sequences(tokenized_pieces(df, path), 4).count() == len(pieces)
     assert pack_sequences(tokenized_pieces(df.limit(0), path), 0).count() == 0
+    unnamed = spark.range(4000).selectExpr("cast(null as long) as doc_id", "0 as piece", "1 + id % 4096 as length")
+    assert pack_sequences(unnamed, 4000, shard_pieces=200).selectExpr("sequence_id >> 32 as shard").distinct().count() == 20
+
+
+def test_tokenised_words_are_remembered_in_bounds():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["often", "it's", "x\ue000y", "\ue000", "Ünder", *(f"w{i},{i * 7}" for i in range(400))], k=60)) for _ in range(200)]
+    known = TokenBytes(path, 150)
+    for start in range(0, 200, 10):
+        ids, bounds = known.ids(pa.array([None, *texts[start : start + 10]]))
+        got = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        assert got == [known.tokenizer.encode(t, add_special_tokens=False).ids for t in ["", *texts[start : start + 10]]]
+    assert len(known.young) + len(known.old) <= 2 * 405
 
 
 def test_chat(spark):
