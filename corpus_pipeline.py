@@ -11,6 +11,9 @@ Each stage works on all that the one before it kept:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,27 @@ from sylva.llm.quality import fit_quality_model, score_quality
 from sylva.llm.queries import tokenizer_file
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "source", "n_chars")
+
+
+def any_columns(stage: Stage) -> Stage:
+    """Carry columns that no stage uses under neutral names, so that none can clash with a stage's own."""
+
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        neutral = docs.toDF(*(c if c in USED else f"carried_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, neutral, sf_dir).toDF(*docs.columns)
+
+    return renamed
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ``row_key`` in their order, since ids can repeat or be null. Written, so that it is stable."""
     return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
 
 
+@any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a quality score below 0.3, learned from the table ``labels``."""
     labels = read_columns(spark, sf_dir, "labels", "doc_id", "quality").withColumnRenamed("quality", "label")
@@ -35,6 +54,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).where("quality >= 0.3").select(docs.columns)
 
 
+@any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates: the one with the smallest id, null last."""
     by_id = docs.withColumn("place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "place")
@@ -44,12 +64,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows_with_ids(keyed, kept, "row_key").select(docs.columns)
 
 
+@any_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers by the name of their kind."""
     found = find_personal_data(docs, fit_span_model(docs))
     return found.withColumn("text", redact(F.col("text"), F.col("spans"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@any_columns
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give sources the weights 5, 2 and 1 in turn; a document can come up to three times."""
     keyed = with_row_keys(docs)
@@ -60,9 +82,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all texts, each piece with its sequence and place there.
 
-    Pieces carry their ids, so shards are small: a task holds one at a time.
+    Pieces carry their ids, so shards are small: a task holds one at a time. Workers remember
+    fewer words than the tokeniser would, as earlier stages have filled the executors' memory.
     """
-    return pack_sequences(tokenized_pieces(docs, tokenizer_file()), docs.count(), shard_pieces=4_000)
+    return pack_sequences(tokenized_pieces(docs, tokenizer_file(), remembered=150_000), docs.count(), shard_pieces=4_000)
 
 
 STAGES = [
