@@ -38,7 +38,7 @@ class TokenBytes:
         self.old: dict[str, bytes] = {}
 
     def words(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct ``words``. All that are not remembered are tokenised as one text."""
+        """The ids of distinct ``words``. Those not remembered are tokenised many at a time."""
         if len(self.young) + len(words) > self.limit:
             self.old, self.young = self.young, {}
         new = []
@@ -51,11 +51,12 @@ class TokenBytes:
                     new.append(word)
                 else:
                     self.young[word] = found
-        if new:
-            ids, size = self._encoded(f" {self.MARK} ".join(new)), len(self.mark)
+        for start in range(0, len(new), 5000):  # the tokenizer needs some hundred bytes for each of a text
+            some = new[start : start + 5000]
+            ids, size = self._encoded(f" {self.MARK} ".join(some)), len(self.mark)
             marks = np.flatnonzero(np.logical_and.reduce([ids[k : len(ids) - size + 1 + k] == each for k, each in enumerate(self.mark)]))
             parts = map(slice, [0, *(4 * (marks + size)).tolist()], [*(4 * marks).tolist(), 4 * len(ids)])
-            self.young.update(zip(new, map(ids.tobytes().__getitem__, parts), strict=True))
+            self.young.update(zip(some, map(ids.tobytes().__getitem__, parts), strict=True))
         return list(map(self.young.__getitem__, words))
 
     def _encoded(self, text: str) -> np.ndarray:
@@ -70,8 +71,8 @@ class TokenBytes:
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         held, begins = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
         words, parts = coded.indices.to_numpy(), [np.empty(0, "<u4")]
-        for start in range(0, len(words), 1 << 20):
-            some = words[start : start + (1 << 20)]
+        for start in range(0, len(words), 1 << 17):
+            some = words[start : start + (1 << 17)]
             ends = np.cumsum(sizes[some])
             parts.append(held[np.repeat(begins[some] - ends + sizes[some], sizes[some]) + np.arange(ends[-1])])
         ends = np.concatenate([[0], np.cumsum(sizes[words])])
@@ -96,7 +97,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = known_tokens(tokenizer, remembered), np.array([end_id], "<u4").tobytes()
-        for batch in portioned(batches, 8 << 20):
+        for batch in portioned(batches, 4 << 20):
             found, bounds = known.ids(batch.column("text"))
             rows = []
             for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
