@@ -39,9 +39,8 @@ def compare_attribute_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_reviews(spark, data_dir).select("review_id", "exported_at", "product_category", words, *features)
     rows = C.latest_per_key(rows).withColumn("split", C.keyed_split())
     rows = written(combinations(rows, "split", "product_category", "words", *ATTRS), "attribute_sets")
-    # Quartiles of weighted lengths: each length stands for all of its reviews.
-    lengths = rows.where("split = 'train' AND words IS NOT NULL").select(F.col("words").alias("w"), F.explode(F.expr("sequence(1, n_rows)")))
-    quartile = Qu.length_bucket(F.col("words"), written(Qu.exact_quartiles(lengths), "quartiles"))
+    lengths = rows.where("split = 'train' AND words IS NOT NULL").select(F.col("words").alias("w"), WEIGHT)
+    quartile = Qu.length_bucket(F.col("words"), written(Qu.weighted_quartiles(lengths), "quartiles"))
 
     domains = read_domains(spark, data_dir, "reviews").select("attribute", "value")
     buckets = spark.createDataFrame([("review_body", f"Q{i}") for i in range(1, 5)], "attribute string, value string")

@@ -22,9 +22,14 @@ TRAIN_FRACTION = 0.9
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] | str = "review_id", order: str = "exported_at") -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order`` (NULLs last)."""
+    """One row per ``key``: the one with the greatest ``order`` (NULLs last).
+
+    Among rows equal in both, the greatest other columns win, in their order, so the result
+    does not depend on how rows are stored. Maps cannot be compared and are passed over.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+    others = [name for name, kind in df.dtypes if name not in (*keys, order) and "map<" not in kind]
+    w = Window.partitionBy(*keys).orderBy(*(F.col(f"`{c}`").desc_nulls_last() for c in (order, *others)))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

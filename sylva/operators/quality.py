@@ -97,6 +97,18 @@ def exact_quartiles(lengths: DataFrame) -> DataFrame:
     return lengths.agg(F.count(F.lit(1)).cast("bigint").alias(WEIGHT), *qs)
 
 
+def weighted_quartiles(lengths: DataFrame, weight: str = WEIGHT) -> DataFrame:
+    """As ``exact_quartiles``, for lengths ``w`` that stand for ``weight`` rows each.
+
+    Running sums go over the distinct lengths, which one task can hold.
+    """
+    counts = lengths.groupBy("w").agg(F.sum(weight).alias("n"))
+    in_order = Window.orderBy("w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("upto", F.sum("n").over(in_order)).withColumn("all", F.sum("n").over(Window.partitionBy()))
+    qs = [F.min(F.when(4 * F.col("upto") >= k * F.col("all"), F.col("w"))).cast("int").alias(f"q{k}") for k in (1, 2, 3)]
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(WEIGHT), *qs)
+
+
 def approx_quartiles(lengths: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``n_rows, q1, q2, q3`` by ``percentile_approx``; rank error at most ``1/accuracy`` of the rows."""
     p = F.percentile_approx("w", QUARTILES, accuracy)

@@ -10,40 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-        return bool(marker.getFileSystem(conf).exists(marker))
-    except AnalysisException:
-        return False
-    except Exception:
-        # Without JVM access, fall back to reading the marker as text.
-        try:
-            spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-            return True
-        except Exception:
-            return False
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
-    except Exception:
-        try:
-            spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+    """True when ``path`` exists. A file system that cannot be reached is an error, not an absent path."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> StructType:
