@@ -85,19 +85,21 @@ def known_tokens(path: str, limit: int) -> TokenBytes:
     return TokenBytes(path, limit)
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1, remembered: int = 600_000) -> DataFrame:
+def tokenized_pieces(
+    documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1, remembered: int = 600_000, portion_bytes: int = 4 << 20
+) -> DataFrame:
     """Token ids of every ``text`` and ``end_id``, cut into pieces of at most ``length`` ids.
 
     ``tokenizer`` is a tokenizer file that drops white space and never joins tokens across
     it, so each word is tokenised once and remembered: up to twice ``remembered`` words, some 200
-    bytes each, in every worker process. Returns ``doc_id``, ``piece`` (from 0),
+    bytes each, in every worker process. ``portion_bytes`` of text are handled at once. Returns ``doc_id``, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit). A null or
     empty text is ``end_id`` alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = known_tokens(tokenizer, remembered), np.array([end_id], "<u4").tobytes()
-        for batch in portioned(batches, 4 << 20):
+        for batch in portioned(batches, portion_bytes):
             found, bounds = known.ids(batch.column("text"))
             rows = []
             for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
