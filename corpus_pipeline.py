@@ -83,9 +83,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all texts, each piece with its sequence and place there.
 
     Pieces carry their ids, so shards are small: a task holds one at a time. Workers remember
-    fewer words than the tokeniser would, as earlier stages have filled the executors' memory.
+    fewer words and take less text at once than they would alone, as earlier stages have filled
+    the executors' memory.
     """
-    return pack_sequences(tokenized_pieces(docs, tokenizer_file(), remembered=150_000), docs.count(), shard_pieces=4_000)
+    return pack_sequences(tokenized_pieces(docs, tokenizer_file(), remembered=80_000, portion_bytes=1 << 20), docs.count(), shard_pieces=4_000)
 
 
 STAGES = [
