@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sylva.llm import near_duplicates, repeated_passages
+from sylva.llm.common import read_columns
 from sylva.llm.fingerprints import BASES, Powers, PrefixHashes, fingerprint, likeness
 from sylva.llm.personal_data import SpanModel, find_personal_data, fit_span_model, redact
 
@@ -88,6 +89,28 @@ def test_fingerprints():
     assert 0.4 <= likeness(prints[0], prints[1]) <= 0.5
     assert likeness(prints[0], prints[2]) > 0.75
     assert likeness(prints[0], prints[3]) == likeness(prints[0], prints[4]) == 0
+    assert likeness(prints[0], fingerprint("!" + text[1:-1] + "!", powers)) > 0.9
+    assert likeness(prints[0], fingerprint(text[3000:] + text[:3000], powers)) > 0.9
+
+
+def test_fingerprints_see_changes_anywhere(spark, sf001):
+    powers = tuple(map(Powers, BASES))
+    rng = random.Random(7)
+    texts = [r["text"] for r in read_columns(spark, sf001, "documents", "text").where("length(text) between 300 and 9000").collect()]
+    found, apart = [], []
+    for text, other in zip(texts, texts[1:] + texts[:1], strict=True):
+        words = text.split(" ")
+        for at in rng.sample(range(len(words)), len(words) // 50):
+            words[at] = "changed"
+        sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (text.split(" "), words, other.split(" "))]
+        same, unlike = (len(sets[0] & s) / max(1, len(sets[0] | s)) for s in sets[1:])
+        prints = [fingerprint(t, powers) for t in (text, " ".join(words), other)]
+        if same >= 0.75:
+            found.append(likeness(prints[0], prints[1]) >= 0.5)
+        if unlike == 0:
+            apart.append(likeness(prints[0], prints[2]))
+    assert len(found) > 100 and sum(found) > 0.9 * len(found)
+    assert len(apart) > 100 and sum(a < 0.1 for a in apart) > 0.98 * len(apart)
 
 
 def test_personal_data(spark):
