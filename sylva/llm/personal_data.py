@@ -34,8 +34,10 @@ STRICT = {
 }
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
-    "phone": r"(?<![0-9+)(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
+    "ip": r"(?<![0-9A-Za-z:])(?=[0-9A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])",
+    "phone": r"(?<![0-9+)(.-])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+    r"|0[0-9]{2,4}[ /-][0-9]{6,8}|0[0-9](?:[ .-][0-9]{2}){4})(?![0-9-])",
 }
 # Texts without a match of these cannot hold any kind, or the one kind (strict or loose).
 ANY_HINT = r"[0-9@]|[(\[]at[)\]]"
@@ -43,10 +45,10 @@ HINT = {
     ("email", True): "@",
     ("email", False): r"[(\[]at[)\]]",
     ("ip", True): r"[0-9]\.[0-9]",
-    ("ip", False): "[0-9A-Fa-f]:[0-9A-Fa-f]",
+    ("ip", False): "[0-9A-Fa-f]::?[0-9A-Fa-f]",
     ("card", True): r"[0-9][\x20-]?[0-9]",
     ("phone", True): r"\+[0-9]",
-    ("phone", False): "[0-9]{3}[ .-][0-9]{4}",
+    ("phone", False): "[0-9]{3}[ ./-][0-9]{4}|0[0-9][ .-][0-9]{2}[ .-]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 
@@ -56,7 +58,7 @@ GAZETTEER = {
     "email": r"(?i)\b(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|us|nl|ch|at|jp|cn|in|br)$",
     "ip": r"^(?!0*(?:0|10|127|169|255)\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[0-9]|6)",
-    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9])",
+    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9]|0[1-9])",
 }
 FOR = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|courriel|correo)\b",
@@ -136,10 +138,17 @@ def _voted(text: Column, kind: str, span: Column, strict: Column) -> Column:
     )
 
 
-def span_candidates(text: Column) -> Column:
-    """All strict matches of a text, and the looser spans that overlap none of them."""
-    text = F.coalesce(text, F.lit(""))
-    return F.when(text.rlike(ANY_HINT), F.concat(*(_strict_spans(text, k) for k in KINDS), *(_loose_spans(text, k) for k in LOOSE)))
+def with_candidates(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``spans``: all strict matches of ``text``, and the looser spans that overlap none of them."""
+    text = F.coalesce("text", F.lit(""))
+    found = F.concat(*(_strict_spans(text, k) for k in KINDS), *(_loose_spans(text, k) for k in LOOSE))
+    spans = F.coalesce("spans", F.array())
+
+    def clear(span: Column) -> Column:
+        return ~F.exists(spans, lambda s: s["strict"] & (s["start"] < span["end"]) & (span["start"] < s["end"]))
+
+    found = documents.withColumn("spans", F.when(text.rlike(ANY_HINT), found))
+    return found.withColumn("spans", F.filter(spans, lambda s: s["strict"] | clear(s)))
 
 
 def _strict_spans(text: Column, kind: str) -> Column:
@@ -190,7 +199,7 @@ def fit_span_model(documents: DataFrame, rounds: int = 10) -> SpanModel:
 
     Without any candidate the model accepts nothing.
     """
-    spans = documents.select(F.explode(span_candidates(F.col("text"))).alias("span")).select("span.*")
+    spans = with_candidates(documents.select("text")).select(F.inline("spans"))
     rows = stored(spans.groupBy("kind", *LABELERS, "size").agg(F.count("*").alias("n")).coalesce(1), "votes")
     if rows.isEmpty():
         return SpanModel(-1.0, {})
@@ -216,19 +225,14 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
         weights = F.transform(_features(span), lambda name: F.coalesce(F.element_at(known, name), F.lit(0.0)))
         return F.aggregate(weights, F.lit(model.prior), lambda total, weight: total + weight) > 0
 
-    def clear(span: Column, spans: Column) -> Column:
-        return ~F.exists(spans, lambda s: s["strict"] & (s["start"] < span["end"]) & (span["start"] < s["end"]))
-
     place = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
-    found = documents.withColumn("spans", span_candidates(F.col("text")))
-    spans = F.coalesce("spans", F.array())
-    chosen = F.filter(spans, lambda s: s["strict"] | (accepted(s) & clear(s, spans)))
+    chosen = F.filter("spans", lambda s: s["strict"] | accepted(s))
 
     def ordered(span: Column) -> Column:
         parts = {"start": span["start"], "place": place[span["kind"]]} | {c: span[c] for c in ("end", "kind", "strict")}
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    return found.withColumn("spans", F.array_sort(F.transform(chosen, ordered)))
+    return with_candidates(documents).withColumn("spans", F.array_sort(F.transform(chosen, ordered)))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from sylva.llm import near_duplicates, repeated_passages
 from sylva.llm.common import read_columns
 from sylva.llm.fingerprints import BASES, Powers, PrefixHashes, fingerprint, likeness
-from sylva.llm.personal_data import SpanModel, find_personal_data, fit_span_model, redact
+from sylva.llm.personal_data import SpanModel, find_personal_data, fit_span_model, redact, with_candidates
 
 SCHEMA = "doc_id long, text string, sketch string"  # the last name clashes with a working column
 
@@ -125,6 +125,21 @@ def test_personal_data(spark):
     assert fit_span_model(df.limit(0)).weights == {} and fit_span_model(df).weights
 
 
+def test_looser_candidates_lie_in_no_strict_match(spark):
+    # Invented numbers and addresses.
+    texts = ["call 030 1234567 now", "tel 06 12 34 56 78.", "server 2001:db8::1 is up", "+1 415 555 2671", "std::abs 10:30:12 a::b 1.06 12 34", "mail joe [at] example [dot] org"]
+    df = with_candidates(spark.createDataFrame(rows(texts), SCHEMA))
+    got = {r["doc_id"] // 3: [(s["kind"], texts[r["doc_id"] // 3][s["start"] : s["end"]], s["strict"]) for s in r["spans"]] for r in df.collect()}
+    assert got == {
+        0: [("phone", "030 1234567", False)],
+        1: [("phone", "06 12 34 56 78", False)],
+        2: [("ip", "2001:db8::1", False)],
+        3: [("phone", "+1 415 555 2671", True)],
+        4: [],
+        5: [("email", "joe [at] example [dot] org", False)],
+    }
+
+
 def test_hashes_do_not_depend_on_the_process():
     shingles = near_duplicates.shingle_hashes(b"a b c d e f", 5, near_duplicates.WordHashes())
     assert hashlib.sha256(shingles.tobytes()).hexdigest() == hashlib.sha256(near_duplicates.shingle_hashes(b"A b c d e f", 5, near_duplicates.WordHashes()).tobytes()).hexdigest()
