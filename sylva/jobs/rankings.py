@@ -15,7 +15,8 @@ from sylva.operators import current as C
 from sylva.operators import features as Fe
 from sylva.operators.frequent import frequent_values
 from sylva.operators.joins import bounded_broadcast
-from sylva.operators.stats import WEIGHT
+from sylva.operators.stats import WEIGHT, unpivot_attributes
+from sylva.plans.chance import gain_by_chance
 from sylva.plans.routing import route_by_path, text_values
 from sylva.session import written
 from sylva.sources.tables import REVIEW_FILE_COLUMNS, read_reviews
@@ -59,6 +60,19 @@ def rank_attributes_without_overlap(spark: SparkSession, data_dir: str) -> DataF
     return spark.createDataFrame(ranked, "attribute string, rank int, gain double, overlap double")
 
 
+def information_gain_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information gain of each attribute beside what it would be if labels were dealt at random.
+
+    Identifiers with many values seem to tell much about any label; ``p_value`` is the
+    probability that a random deal of the labels to the current reviews gains at least as much.
+    """
+    identifiers = ["product_category", "product_id", "customer_id"]
+    rows = split_features(spark, data_dir, identifiers)
+    values = unpivot_attributes(rows, [*ATTRS, *identifiers], [TARGET]).groupBy("attribute", "position", "value")
+    values = values.agg(F.count("*").alias("n_rows"), F.count_if(TARGET).alias("n_true"))
+    return gain_by_chance(values).select("attribute", "gain", "chance_gain", "p_value")
+
+
 def top_reviews_per_product(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The reviews of each product that the main tree expects to be most helpful.
 

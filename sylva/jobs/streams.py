@@ -33,6 +33,10 @@ def stream_category_class_counts(spark: SparkSession, data_dir: str, checkpoint:
     return R.stream_category_class_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_category_counts", checkpoint, output))
 
 
+def stream_daily_class_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    return R.stream_daily_class_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_daily_counts", checkpoint, output))
+
+
 def stream_value_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     return R.stream_value_counts(spark, _source(data_dir, "product_reviews"), *_folders(spark, "stream_value_counts", checkpoint, output))
 

@@ -8,7 +8,9 @@ rows) and maintains an output table:
   complete mode; each micro-batch overwrites the small result table, which is
   idempotent if a batch is replayed;
 * encoded landing lines are appended through the exactly-once file sink;
-* ingestion appends each micro-batch to the log of the current-version table.
+* ingestion appends each micro-batch to the log of the current-version table;
+* daily counts keep only open days from one micro-batch to the next, and publish
+  each day once.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduled job drives these streams.
@@ -32,6 +34,8 @@ from sylva.sources.tables import LINE_SCHEMA, REVIEW_SCHEMA
 
 ATTRS = Fe.REVIEW_ATTRIBUTES
 TARGET = Fe.REVIEW_TARGET
+DAY = 86_400_000_000  # microseconds
+DAILY_SCHEMA = f"day int, {TARGET} boolean, {S.WEIGHT} bigint, newest bigint, part string"
 
 
 def as_stream_path(path: str) -> str:
@@ -121,6 +125,48 @@ def stream_information_gain(spark: SparkSession, source: str, checkpoint: str, o
     return S.attribute_gains(spark.read.parquet(output), TARGET).select("attribute", "position", "gain")
 
 
+def stream_daily_class_counts(
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000, wait_days: int = 14
+) -> DataFrame:
+    """Count each UTC export day's classes, and publish a day once no more rows of it are expected.
+
+    A day closes when a row more than ``wait_days`` newer than the day's end has arrived. Later
+    rows of it are counted in ``n_late`` and leave its published ``n_rows`` as they are. Every
+    micro-batch writes one small folder under ``output``: the days it published, its late rows
+    and the days still open, which are all that the next one reads. Repeating a micro-batch
+    writes the same folder again. The returned table takes all days as closed. Each checkpoint
+    needs an ``output`` of its own.
+    """
+    day = F.floor(F.unix_micros("exported_at") / DAY).cast("int").alias("day")
+    rows = Fe.featurize_reviews(read_stream(spark, source, REVIEW_SCHEMA, files_per_batch), keep=["exported_at"])
+    closes = (F.col("day") + 1 + wait_days) * F.lit(DAY)
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(day, TARGET).agg(F.count(F.lit(1)).alias(S.WEIGHT), F.max(F.unix_micros("exported_at")).alias("newest"))
+        late = F.lit(False)
+        if epoch:
+            before = spark.read.schema(DAILY_SCHEMA).parquet(f"{output}/batch={epoch - 1}").where("part = 'open'")
+            newest = before.agg(F.max("newest")).first()[0]
+            late = F.coalesce(closes < F.lit(newest).cast("bigint"), late)
+        counts = counts.withColumn("late", late)
+        if epoch:
+            counts = counts.unionByName(before.drop("part").withColumn("late", F.lit(False)))
+        # One row per open day and class: a window over all of them is small.
+        totals = counts.groupBy("day", TARGET, "late").agg(F.sum(S.WEIGHT).alias(S.WEIGHT), F.max("newest").alias("newest"))
+        totals = totals.withColumn("newest", F.max("newest").over(Window.partitionBy()))
+        part = F.when(F.col("late"), "late").when(closes < F.col("newest"), "published").otherwise("open")
+        totals.withColumn("part", part).drop("late").coalesce(1).write.mode("overwrite").parquet(f"{output}/batch={epoch}")
+
+    run_until_caught_up(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
+    found = spark.read.schema(f"{DAILY_SCHEMA}, batch bigint").parquet(output)
+    last = found.agg(F.max("batch")).first()[0]
+    is_late = F.col("part") == "late"
+    in_time, late = (F.sum(F.when(test, F.col(S.WEIGHT)).otherwise(0)) for test in (~is_late, is_late))
+    final = found.where((F.col("part") != "open") | (F.col("batch") == last)).groupBy("day", TARGET)
+    final = final.agg(in_time.alias(S.WEIGHT), late.alias("n_late"))
+    return final.select(F.date_from_unix_date("day").alias("export_day"), TARGET, S.WEIGHT, "n_late")
+
+
 def stream_encode_review_lines(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Encode landing lines as they arrive, appending to a Parquet table exactly once."""
     lines = read_stream(spark, source, LINE_SCHEMA, files_per_batch)

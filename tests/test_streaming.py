@@ -1,7 +1,7 @@
 """Streams resume from their checkpoints without losing or repeating rows."""
 
 import datetime as dt
-
+from collections import Counter
 
 from sylva.sources.tables import LINE_SCHEMA, REVIEW_SCHEMA
 from sylva.streaming import reviews as S
@@ -25,6 +25,33 @@ def test_class_counts_survive_restart(spark, scratch):
     assert result == {True: (3, 4), False: (1, 4)}
 
 
+def test_late_rows_leave_published_days_alone(spark, scratch):
+    land, ckpt, out = scratch + "/land", scratch + "/ckpt", scratch + "/out"
+
+    def counts():
+        found = S.stream_daily_class_counts(spark, land + "/*", ckpt, out).collect()
+        return {(r["export_day"].day, r["target"]): (r["n_rows"], r["n_late"]) for r in found}
+
+    _land(spark, land, "b1", [_review(1, "3", "4", 1), _review(2, "0", "4", 1), _review(3, "4", "4", 5), _review(3, "4", "4", 5)])
+    first = {(1, True): (1, 0), (1, False): (1, 0), (5, True): (2, 0)}
+    assert counts() == first
+    _land(spark, land, "b2", [_review(4, "4", "4", 18), _review(5, "4", "4", 1)])  # closes day 1 after this batch
+    assert counts() == first | {(1, True): (2, 0), (18, True): (1, 0)}
+    _land(spark, land, "b3", [_review(6, "4", "4", 1), _review(7, "4", "4", 5), _review(8, "0", "4", 4)])
+    last = first | {(1, True): (2, 1), (18, True): (1, 0), (5, True): (3, 0), (4, False): (1, 0)}
+    assert counts() == last
+    assert counts() == last  # nothing new arrived
+
+
+def test_daily_counts_lose_no_row(spark, sf001):
+    from sylva.jobs import reviews as R
+    from sylva.jobs.streams import stream_daily_class_counts
+
+    got = {(r["export_day"], r["target"]): r["n_rows"] + r["n_late"] for r in stream_daily_class_counts(spark, sf001).collect()}
+    rows = R.featurize_reviews(spark, sf001).select("exported_at", "target").collect()
+    assert got == Counter((r["exported_at"].astimezone(dt.timezone.utc).date(), r["target"]) for r in rows)
+
+
 def test_ingest_keeps_latest_version(spark, scratch):
     land, ckpt, out = scratch + "/land", scratch + "/ckpt", scratch + "/out"
     _land(spark, land, "b1", [_review(1, "1", "1", 5), _review(2, "0", "0", 1)])
