@@ -42,7 +42,7 @@ from sylva.sources.storage import committed, exists, read_parquet, write_parquet
 
 NODE_COLUMNS = ["path", "parent_path", "depth", "branch_value", "split_attribute", "label", WEIGHT]
 # Names the trainer uses for its own columns while growing a tree.
-RESERVED_COLUMNS = {*NODE_COLUMNS, "used", "kind", "value", "n", "best"}
+RESERVED_COLUMNS = {*NODE_COLUMNS, "used", "offered", "kind", "value", "n", "best"}
 
 GAIN = "gain"
 DECLARED_ORDER = "declared_order"
@@ -75,7 +75,9 @@ class Id3Spec:
     each attribute, one child per value. Attributes in ``infer``, or all of them
     without ``domains``, take their distinct values in the training rows instead.
     ``default_label`` labels empty nodes. ``group_cols`` grows one independent
-    tree per group. ``weight`` names a column that says how many rows a row stands for.
+    tree per group. ``weight`` names a column that says how many rows a row stands for. With
+    ``choices`` each node splits on the best of that many attributes, drawn at random by ``seed``
+    from those left.
     """
 
     attributes: Sequence[str]
@@ -88,6 +90,8 @@ class Id3Spec:
     decimals: int = 9
     infer: Sequence[str] = ()
     weight: str | None = None
+    choices: int = 0
+    seed: int = 0
 
     def __post_init__(self):
         if self.criterion not in (GAIN, DECLARED_ORDER):
@@ -286,6 +290,16 @@ class Id3Trainer:
         whens = " ".join(f"WHEN NOT array_contains(used, {_sql_string(a)}) THEN {_sql_string(a)}" for a in self.attrs)
         return F.expr(f"CASE {whens} END") if self.attrs else F.lit(None).cast("string")
 
+    def _offered(self) -> Column:
+        """The attributes that a node chooses between."""
+        s = self.spec
+        free = F.filter(F.array(*map(F.lit, self.attrs)).cast("array<string>"), lambda a: ~F.array_contains("used", a))
+        if not s.choices:
+            return free
+        node = [F.lit(s.seed), *map(q, self.keys)]
+        drawn = F.array_sort(F.transform(free, lambda a: F.struct(F.xxhash64(*node, a).alias("rank"), a.alias("name"))))
+        return F.slice(drawn, 1, s.choices)["name"]
+
     def _cells(self, rows: DataFrame) -> DataFrame:
         """Weights per ``(node, attribute, value, class)`` for the attributes still free at each node.
 
@@ -302,8 +316,10 @@ class Id3Trainer:
             f"named_struct('attribute', {_sql_string(a)}, 'position', {i}, 'value', CAST({_sql_ident(a)} AS STRING))"
             for i, a in enumerate(self.attrs)
         ]
-        long = rows.select(*self.keys, "used", s.target, WEIGHT, F.expr(f"inline(array({', '.join(entries)}))"))
-        free = F.expr("position < 0 OR NOT array_contains(used, attribute)")
+        long = rows.withColumn("offered", self._offered()).select(
+            *self.keys, "used", "offered", s.target, WEIGHT, F.expr(f"inline(array({', '.join(entries)}))")
+        )
+        free = F.expr("position < 0 OR array_contains(offered, attribute)")
         cells = long.where(free).groupBy(*self.keys, "used", "attribute", "position", "value", s.target).agg(
             F.sum(WEIGHT).alias("n_vc")
         )
@@ -498,7 +514,7 @@ def fit_id3(
 
 def _run_dir(spark: SparkSession, spec: Id3Spec, progress_dir: str, source: str) -> str:
     """The folder of the last run if it stopped early and had the same settings, else a new one."""
-    names = ("attributes", "target", "criterion", "group_cols", "default_label", "min_rows", "decimals", "infer", "weight")
+    names = ("attributes", "target", "criterion", "group_cols", "default_label", "min_rows", "decimals", "infer", "weight", "choices", "seed")
     settings = json.dumps([source, *(str(getattr(spec, n)) for n in names)])
     run = 0
     while committed(spark, f"{progress_dir}/run-{run}/settings"):
