@@ -66,14 +66,15 @@ def fingerprint(text: str | None, powers: tuple[Powers, ...]) -> str:
     lengths = np.array(LENGTHS[: np.searchsorted(LENGTHS, n, side="right")], np.int64)
     kept = np.concatenate([first.span(np.zeros_like(lengths), lengths), first.span(n - lengths, np.full_like(lengths, n))])
     samples = "".join(f"{int(h) & (1 << 4 * DIGITS) - 1:0{DIGITS}x}" for h in kept)
-    spans = "".join(f"{h:08x}" for h in smallest_spans(first, n).tolist())
+    spans = smallest_spans(first, n).astype(">u4").tobytes().hex()
     return f"{n}-{int(first.span(0, n)):08x}{int(second.span(0, n)):08x}-{samples}-{spans}"
 
 
 def smallest_spans(hashes: PrefixHashes, n: int) -> np.ndarray:
     """The ``KEPT_SPANS`` smallest distinct hashes among all spans of ``SPAN`` code points, ascending."""
     starts = np.arange(max(n - SPAN, 0) + 1)
-    return np.unique(hashes.span(starts, np.minimum(starts + SPAN, n)))[:KEPT_SPANS]
+    found = np.sort(hashes.span(starts, np.minimum(starts + SPAN, n)).astype(np.uint32))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])][:KEPT_SPANS]
 
 
 def likeness(one: str, other: str) -> float:
